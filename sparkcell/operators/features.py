@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcell.functions.joins import broadcast_if_small
 from sparkcell.functions.ranking import add_positions
+from sparkcell.session import ensure_package
 
 N_BINS = 20
 SCORE_DECIMALS = 9
@@ -136,6 +139,46 @@ def select_seurat(entries: DataFrame, genes: DataFrame, n_cells: int,
 # --- analytic Pearson residuals -------------------------------------------------
 
 TOTALS_PER_BLOCK = 4096
+GENE_TOTALS_PER_BLOCK = 1024
+
+
+def _zero_residual_sums(t_c: DataFrame, t_g: DataFrame, grand: float, theta: float,
+                        bound: float) -> DataFrame:
+    """(gene_idx, z1, z2): sums of the clipped zero residual and its square.
+
+    Distinct gene totals and distinct cell totals (with their cell counts)
+    are cut into bounded blocks; every (gene block, total block) pair meets
+    in one cogroup that evaluates the residuals as a NumPy outer product.
+    Rows are replicated once per block of the other side, never per pair.
+    """
+    spark = t_c.sparkSession
+    ensure_package(spark)
+    hist = (t_c.filter(F.col("t_c") > 0).groupBy("t_c").agg(F.count(F.lit(1)).alias("cnt")))
+    gtot = t_g.select("t_g").distinct()
+    n_t = hist.count()
+    n_g = gtot.count()
+    tb = max(1, math.ceil(n_t / TOTALS_PER_BLOCK))
+    gb = max(1, math.ceil(n_g / GENE_TOTALS_PER_BLOCK))
+    left = (gtot.withColumn("gb", F.pmod(F.xxhash64("t_g"), F.lit(gb)))
+            .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)).cast("array<long>"))))
+    right = (hist.withColumn("tb", F.pmod(F.xxhash64("t_c"), F.lit(tb)))
+             .withColumn("gb", F.explode(F.sequence(F.lit(0), F.lit(gb - 1)).cast("array<long>"))))
+
+    def pair(g: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
+        tg = g["t_g"].to_numpy(np.float64)
+        if len(h) == 0 or len(tg) == 0:
+            return pd.DataFrame({"t_g": tg, "z1": np.zeros(len(tg)), "z2": np.zeros(len(tg))})
+        h = h.sort_values("t_c")
+        tc = h["t_c"].to_numpy(np.float64)
+        cnt = h["cnt"].to_numpy(np.float64)
+        mu = np.outer(tg, tc) / grand
+        z0 = np.clip(-mu / np.sqrt(mu + mu * mu / theta), -bound, bound)
+        return pd.DataFrame({"t_g": tg, "z1": z0 @ cnt, "z2": (z0 * z0) @ cnt})
+
+    sums = (left.groupBy("gb", "tb").cogroup(right.groupBy("gb", "tb"))
+            .applyInPandas(pair, "t_g double, z1 double, z2 double")
+            .groupBy("t_g").agg(F.sum("z1").alias("z1"), F.sum("z2").alias("z2")))
+    return t_g.join(sums, "t_g").select("gene_idx", "z1", "z2")
 
 
 def _clip(col: F.Column, bound: float) -> F.Column:
@@ -174,27 +217,9 @@ def pearson_residual_variance(counts: DataFrame, genes: DataFrame, n_cells: int,
         return genes.select("gene_idx", F.lit(0.0).alias("residual_variance"))
     t_g = t_g.filter(F.col("t_g") > 0)
 
-    # Zero-residual part: sum over distinct positive cell totals.
-    hist = t_c.filter(F.col("t_c") > 0).groupBy("t_c").agg(F.count(F.lit(1)).alias("cnt"))
-    hist = add_positions(hist, ["t_c"], name="_rank")
-    blocks = (hist.withColumn("tblock", F.floor(F.col("_rank") / TOTALS_PER_BLOCK))
-              .groupBy("tblock")
-              .agg(F.sort_array(F.collect_list(F.struct("t_c", "cnt"))).alias("hist")))
-    n_blocks = int(blocks.count())
-    gene_blocks = t_g.withColumn(
-        "tblock", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>")))
-
-    def step(acc, e):
-        mu = e["t_c"] * F.col("t_g") / F.lit(grand)
-        z0 = _clip(-mu / F.sqrt(mu + mu * mu / F.lit(theta)), bound)
-        return F.struct((acc["s1"] + e["cnt"] * z0).alias("s1"),
-                        (acc["s2"] + e["cnt"] * z0 * z0).alias("s2"))
-
-    zero_init = F.struct(F.lit(0.0).alias("s1"), F.lit(0.0).alias("s2"))
-    zero_part = (gene_blocks.join(blocks, "tblock")
-                 .select("gene_idx", F.aggregate("hist", zero_init, step).alias("p"))
-                 .groupBy("gene_idx")
-                 .agg(F.sum("p.s1").alias("z1"), F.sum("p.s2").alias("z2")))
+    # Zero-residual part: every zero of gene g in a cell with total t has the
+    # same residual, so sum over distinct (t_g, t) pairs weighted by counts.
+    zero_part = _zero_residual_sums(t_c, t_g, grand, theta, bound)
 
     # Correction over stored entries: replace the zero residual by the real one.
     mu = F.col("t_c") * F.col("t_g") / F.lit(grand)
@@ -250,3 +275,64 @@ def subset_genes(entries: DataFrame, selected: DataFrame) -> DataFrame:
     """Keep the entries of the selected genes; values are not renormalised."""
     keys = broadcast_if_small(selected.select("gene_idx").distinct())
     return entries.join(keys, "gene_idx", "left_semi")
+
+
+def seurat_per_group(entries: DataFrame, members: DataFrame, genes: DataFrame, n_top: int,
+                     group: str = "sample_id", n_bins: int = N_BINS) -> DataFrame:
+    """Binned-dispersion selection run separately within each group of cells.
+
+    ``entries`` are log1p-normalised values; ``members`` maps cell_idx to
+    ``group``. Groups with fewer than 2 cells are skipped. Genes without
+    counts in a group only pull that group's bin range down to
+    ln(1 + 1e-12); their score is undefined, so they are handled
+    analytically instead of materialising every (group, gene) pair.
+    Returns (group, gene_idx, score) for the kept genes.
+    """
+    n_genes = genes.select("gene_idx").distinct().count()
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    sums = (entries.join(members, "cell_idx")
+            .select(group, "gene_idx", F.expm1("value").alias("u"))
+            .groupBy(group, "gene_idx")
+            .agg(F.sum("u").alias("s1"), F.sum(F.col("u") * F.col("u")).alias("s2")))
+    stats = (sums.join(sizes, group)
+             .withColumn("mean", F.col("s1") / F.col("n"))
+             .withColumn("var", (F.col("s2") - F.col("n") * F.col("mean") * F.col("mean"))
+                         / (F.col("n") - 1))
+             .withColumn("_mean_r", F.when(F.col("mean") == 0, F.lit(ZERO_MEAN))
+                         .otherwise(F.col("mean")))
+             .withColumn("dispersion",
+                         F.when(F.col("var") > 0, F.log(F.col("var") / F.col("_mean_r"))))
+             .withColumn("_lm", F.log1p("_mean_r")))
+    zero_lm = float(np.log1p(ZERO_MEAN))
+    ranges = (stats.groupBy(group)
+              .agg(F.min("_lm").alias("_lo"), F.max("_lm").alias("_hi"),
+                   F.count(F.lit(1)).alias("_expressed"))
+              .withColumn("_lo", F.when(F.col("_expressed") < n_genes,
+                                        F.least(F.col("_lo"), F.lit(zero_lm)))
+                          .otherwise(F.col("_lo")))
+              .withColumn("_width", (F.col("_hi") - F.col("_lo")) / n_bins))
+    binned = (stats.join(ranges, group)
+              .withColumn("bin", F.when(F.col("_width") > 0, F.greatest(
+                  F.lit(1), F.least(F.lit(n_bins),
+                                    F.ceil((F.col("_lm") - F.col("_lo")) / F.col("_width"))
+                                    .cast("int")))).otherwise(F.lit(1))))
+    per_bin = (binned.filter(F.col("dispersion").isNotNull()).groupBy(group, "bin")
+               .agg(F.avg("dispersion").alias("_bmean"),
+                    F.stddev_samp("dispersion").alias("_bstd"),
+                    F.count(F.lit(1)).alias("_bn")))
+    raw = (F.when(F.col("dispersion").isNull(), F.lit(None).cast("double"))
+           .when(F.col("_bn") == 1, F.lit(1.0))
+           .otherwise(F.try_divide(F.col("dispersion") - F.col("_bmean"), F.col("_bstd"))))
+    scored = (binned.join(per_bin, [group, "bin"], "left")
+              .withColumn("score", F.round(raw, SCORE_DECIMALS))
+              .withColumn("score", F.when(F.isnan("score"), F.lit(None).cast("double"))
+                          .otherwise(F.col("score")))
+              .filter(F.col("score").isNotNull())
+              .select(group, "gene_idx", "score"))
+    by_score = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("gene_idx"))
+    cut = (scored.withColumn("_r", F.row_number().over(by_score))
+           .filter(F.col("_r") <= n_top).groupBy(group).agg(F.min("score").alias("_cut")))
+    flagged = scored.join(cut, group).filter(F.col("score") >= F.col("_cut"))
+    by_gene = Window.partitionBy(group).orderBy("gene_idx")
+    return (flagged.withColumn("_r", F.row_number().over(by_gene))
+            .filter(F.col("_r") <= n_top).select(group, "gene_idx", "score"))

@@ -93,10 +93,10 @@ def _sweep_block(lam: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         node_rows = pdf[pdf["kind"] == 0].sort_values(["order", "node"])
         labels = dict(zip(node_rows["node"].to_numpy(), node_rows["label"].to_numpy()))
-        a_val = dict(zip(node_rows["node"].to_numpy(), node_rows["a"].to_numpy()))
+        a_val = dict(zip(node_rows["node"].to_numpy(), node_rows["av"].to_numpy()))
         totals: dict = {}
         with_totals = pdf[pdf["kind"] != 1]
-        for lab, tot in zip(with_totals["label"].to_numpy(), with_totals["A"].to_numpy()):
+        for lab, tot in zip(with_totals["label"].to_numpy(), with_totals["tot"].to_numpy()):
             totals[int(lab)] = float(tot)
         inner = defaultdict(list)
         e_in = pdf[pdf["kind"] == 1].sort_values(["node", "other"])
@@ -159,8 +159,8 @@ def _local_moving(nodes: DataFrame, edges: DataFrame, labels: DataFrame, objecti
     start = labels
     stalls = 0
     for sweep in range(MAX_SWEEPS):
-        info = (nodes.select("node", a_col.cast("double").alias("a")).join(labels, "node"))
-        totals = info.groupBy("label").agg(F.sum("a").alias("A"))
+        info = (nodes.select("node", a_col.cast("double").alias("av")).join(labels, "node"))
+        totals = info.groupBy("label").agg(F.sum("av").alias("tot"))
         keyed = (info.join(totals, "label")
                  .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), F.lit(level),
                                                         F.lit(sweep), F.col("node")),
@@ -176,20 +176,20 @@ def _local_moving(nodes: DataFrame, edges: DataFrame, labels: DataFrame, objecti
                    .select(F.col("_bs").alias("block"), F.lit(1).alias("kind"),
                            F.col("src").alias("node"), F.col("dst").alias("other"),
                            F.col("weight").alias("w"), F.lit(-1).cast("long").alias("label"),
-                           F.lit(0.0).alias("A"),
-                           F.lit(0.0).alias("a"),
+                           F.lit(0.0).alias("tot"),
+                           F.lit(0.0).alias("av"),
                            F.lit(-1).cast("long").alias("order")))
         out_rows = (e.filter(F.col("_bs") != F.col("_bd"))
                     .groupBy("_bs", "src", "_ld").agg(F.sum("weight").alias("w"))
-                    .join(totals.select(F.col("label").alias("_ld"), "A"), "_ld")
+                    .join(totals.select(F.col("label").alias("_ld"), "tot"), "_ld")
                     .select(F.col("_bs").alias("block"), F.lit(2).alias("kind"),
                             F.col("src").alias("node"), F.lit(-1).cast("long").alias("other"),
-                            "w", F.col("_ld").alias("label"), "A",
-                            F.lit(0.0).alias("a"),
+                            "w", F.col("_ld").alias("label"), "tot",
+                            F.lit(0.0).alias("av"),
                             F.lit(-1).cast("long").alias("order")))
         node_rows = keyed.select("block", F.lit(0).alias("kind"), "node",
                                  F.lit(-1).cast("long").alias("other"),
-                                 F.lit(0.0).alias("w"), "label", "A", "a",
+                                 F.lit(0.0).alias("w"), "label", "tot", "av",
                                  "order")
         rows = node_rows.unionByName(in_rows).unionByName(out_rows)
         proposed = cut_lineage(rows.groupBy("block").applyInPandas(_sweep_block(lam),
@@ -228,6 +228,148 @@ def _aggregate(nodes: DataFrame, edges: DataFrame, labels: DataFrame):
     return agg_nodes, agg_edges, agg_labels
 
 
+def _louvain_arrays(n: int, size: np.ndarray, strength: np.ndarray, src: np.ndarray,
+                    dst: np.ndarray, w: np.ndarray, labels: np.ndarray, objective: str,
+                    resolution: float, total_weight: float, seed: int,
+                    n_iterations: int) -> np.ndarray:
+    """Multi-level local moving on one bounded graph held by a single task.
+
+    Nodes are 0..n-1; ``labels`` is the starting partition (any ints).
+    Returns one cluster label per node (the smallest member index).
+    """
+    lam = _lambda(objective, resolution, total_weight)
+    a_base = size.astype(float) if objective == "cpm" else strength.astype(float)
+    _, labels = np.unique(labels, return_inverse=True)
+    for iteration in range(n_iterations):
+        member = np.arange(n)
+        l_src, l_dst, l_w = src, dst, w
+        l_a = a_base.copy()
+        l_n = n
+        l_lab = labels.copy()
+        for level in range(MAX_LEVELS):
+            keep = l_src != l_dst
+            order_e = np.lexsort((l_dst[keep], l_src[keep]))
+            es, ed, ew = l_src[keep][order_e], l_dst[keep][order_e], l_w[keep][order_e]
+            ptr = np.searchsorted(es, np.arange(l_n + 1))
+            totals = np.bincount(l_lab, weights=l_a, minlength=max(l_n, int(l_lab.max()) + 1))
+            rng = np.random.RandomState((seed * 7919 + iteration * 104729 + level) % (2**32))
+            visit = rng.permutation(l_n)
+            moved_any = 0
+            for _ in range(MAX_PASSES):
+                moved = 0
+                for v in visit:
+                    c = l_lab[v]
+                    av = l_a[v]
+                    lo, hi = ptr[v], ptr[v + 1]
+                    if lo == hi:
+                        continue
+                    wsum: dict = {}
+                    for u, wt in zip(ed[lo:hi], ew[lo:hi]):
+                        lab = l_lab[u]
+                        wsum[lab] = wsum.get(lab, 0.0) + wt
+                    best = wsum.get(c, 0.0) - lam * av * (totals[c] - av)
+                    best_lab = c
+                    for lab in sorted(wsum):
+                        if lab == c:
+                            continue
+                        gain = wsum[lab] - lam * av * totals[lab]
+                        if gain > best + EPS:
+                            best, best_lab = gain, lab
+                    if best_lab != c:
+                        totals[c] -= av
+                        totals[best_lab] += av
+                        l_lab[v] = best_lab
+                        moved += 1
+                moved_any += moved
+                if moved == 0:
+                    break
+            comm_ids, comm = np.unique(l_lab, return_inverse=True)
+            m = len(comm_ids)
+            member = comm[member]
+            if m == l_n or (moved_any == 0 and level > 0):
+                l_lab = np.arange(m)
+                break
+            key = comm[l_src] * m + comm[l_dst]
+            uniq, inv = np.unique(key, return_inverse=True)
+            l_w = np.bincount(inv, weights=l_w)
+            l_src, l_dst = uniq // m, uniq % m
+            l_a = np.bincount(comm, weights=l_a, minlength=m)
+            l_n = m
+            l_lab = np.arange(m)
+        labels = l_lab[member] if len(l_lab) > member.max(initial=0) else member
+    return labels
+
+
+def _split_disconnected(n: int, src: np.ndarray, dst: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Label of each node's connected piece within its cluster (smallest node index)."""
+    parent = np.arange(n)
+
+    def find(x):
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in zip(src, dst):
+        if a != b and labels[a] == labels[b]:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                if ra < rb:
+                    parent[rb] = ra
+                else:
+                    parent[ra] = rb
+    return np.array([find(i) for i in range(n)])
+
+
+def _in_group_solver(objective: str, resolution: float, total_weight: float, seed: int,
+                     n_iterations: int, split: bool):
+    """applyInPandas kernel: the whole (bounded) level graph in one group."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pdf[pdf["kind"] == 0].sort_values("node")
+        ids = nodes["node"].to_numpy(np.int64)
+        n = len(ids)
+        edges = pdf[pdf["kind"] == 1]
+        src = np.searchsorted(ids, edges["node"].to_numpy(np.int64))
+        dst = np.searchsorted(ids, edges["other"].to_numpy(np.int64))
+        w = edges["w"].to_numpy(np.float64)
+        start = nodes["label"].to_numpy(np.int64)
+        labels = _louvain_arrays(n, nodes["size"].to_numpy(np.float64),
+                                 nodes["strength"].to_numpy(np.float64), src, dst, w, start,
+                                 objective, resolution, total_weight, seed, n_iterations)
+        if split:
+            labels = _split_disconnected(n, src, dst, labels)
+        first = {}
+        for i, lab in enumerate(labels):
+            first.setdefault(int(lab), ids[i])
+        return pd.DataFrame({"node": ids,
+                             "label": np.asarray([first[int(x)] for x in labels], dtype=np.int64)})
+    return run
+
+
+def _fits_one_group(n_nodes: int, n_edges: int) -> bool:
+    return n_nodes <= BLOCK_NODES and n_edges <= BLOCK_EDGES
+
+
+def _solve_in_group(nodes: DataFrame, edges: DataFrame, labels: DataFrame, objective: str,
+                    resolution: float, total_weight: float, seed: int, n_iterations: int,
+                    split: bool) -> DataFrame:
+    """Run the bounded level graph in one group; returns (node, label)."""
+    ensure_package(nodes.sparkSession)
+    node_rows = nodes.join(labels, "node").select(
+        F.lit(0).alias("kind"), "node", F.lit(-1).cast("long").alias("other"),
+        F.lit(0.0).alias("w"), F.col("size").cast("double").alias("size"),
+        F.col("strength").cast("double").alias("strength"), F.col("label").cast("long"))
+    edge_rows = edges.select(
+        F.lit(1).alias("kind"), F.col("src").alias("node"), F.col("dst").alias("other"),
+        F.col("weight").alias("w"), F.lit(0.0).alias("size"), F.lit(0.0).alias("strength"),
+        F.lit(-1).cast("long").alias("label"))
+    rows = node_rows.unionByName(edge_rows).withColumn("_g", F.lit(0))
+    solver = _in_group_solver(objective, resolution, total_weight, seed, n_iterations, split)
+    return cut_lineage(rows.groupBy("_g").applyInPandas(solver, SWEEP_SCHEMA))
+
+
 def leiden(nodes: DataFrame, edges: DataFrame, objective: str = "rb",
            resolution: float = 1.0, seed: int = 0, n_iterations: int = 2) -> DataFrame:
     """Cluster the graph; returns (node, label) with connected clusters.
@@ -251,10 +393,21 @@ def leiden(nodes: DataFrame, edges: DataFrame, objective: str = "rb",
                                      F.coalesce(F.col("strength"), F.lit(0.0)).alias("strength")))
     total_weight = float(base_edges.agg(F.sum("weight")).first()[0] or 0.0)
     cell_labels = base_nodes.select("node", F.col("node").alias("label"))
+    if _fits_one_group(base_nodes.count(), base_edges.count()):
+        return _solve_in_group(base_nodes, base_edges, cell_labels, objective, resolution,
+                               total_weight, seed, n_iterations, split=True)
     for iteration in range(n_iterations):
         level_nodes, level_edges, labels = base_nodes, base_edges, cell_labels
         member = base_nodes.select(F.col("node").alias("cell"), F.col("node").alias("node"))
         for level in range(MAX_LEVELS):
+            if level > 0 and _fits_one_group(level_nodes.count(), level_edges.count()):
+                labels = _solve_in_group(level_nodes, level_edges, labels, objective, resolution,
+                                         total_weight, seed + level, 1, split=False)
+                member = cut_lineage(member.join(labels, "node")
+                                     .select("cell", F.col("label").alias("node")))
+                labels = level_nodes.join(member.select("node").distinct(), "node",
+                                          "left_semi").select("node", F.col("node").alias("label"))
+                break
             labels, moved = _local_moving(level_nodes, level_edges, labels, objective,
                                           resolution, total_weight, seed, level, iteration)
             n_clusters = labels.select("label").distinct().count()

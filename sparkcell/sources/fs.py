@@ -52,3 +52,8 @@ def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
