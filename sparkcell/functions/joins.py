@@ -17,10 +17,15 @@ def small_table_bound(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Beyond the bound the DataFrame is returned unchanged and the join falls
-    back to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Leave the broadcast decision to the planner's size check.
+
+    Without a row bound, the join is planned by Catalyst and AQE: a side is
+    broadcast only when its measured size is below
+    ``spark.sql.autoBroadcastJoinThreshold``, otherwise the join shuffles.
+    With ``max_rows``, the rows are counted first and the side is marked for
+    broadcast when it has at most that many.
     """
+    if max_rows is None:
+        return df
     return F.broadcast(df) if small_table_bound(df, max_rows) else df

@@ -4,20 +4,20 @@
 partition key) sorts every row in one task. Positions are instead built from
 a range partitioning: each range partition numbers its own rows, the
 per-partition counts (one row per partition and key) give running offsets,
-and the two are added. The numbered partitions are checkpointed before the
-counts are taken, so both sides see the same partition boundaries (range
-boundaries come from sampling and may differ between two runs of the same
-exchange).
+and the two are added. The numbered partitions are persisted before the counts
+are taken, so both sides read one run of the range exchange: its boundaries
+come from sampling and could differ between two separate runs. A lost cached
+block is rebuilt from the same exchange, so it keeps the same boundaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkcell.functions.lineage import cut_lineage
 
 
 def add_positions(df: DataFrame, order_cols: Sequence[str | Column], by: Sequence[str] = (),
@@ -35,7 +35,8 @@ def add_positions(df: DataFrame, order_cols: Sequence[str | Column], by: Sequenc
     ranged = (df.repartitionByRange(num_partitions, *by, *order_cols)
               .withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *by).orderBy(*order_cols)
-    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(local_w) - 1))
+    local = (ranged.withColumn("_local", F.row_number().over(local_w) - 1)
+             .persist(StorageLevel.MEMORY_AND_DISK))
     counts = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -52,8 +52,8 @@ def quarantine_counts(raw: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
 
 def valid_counts(raw: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """Rows with a non-null, non-negative value and known cell and gene keys."""
-    cell_keys = cells.select("cell_idx").distinct()
-    gene_keys = broadcast_if_small(genes.select("gene_idx").distinct())
+    cell_keys = cells.select("cell_idx")
+    gene_keys = broadcast_if_small(genes.select("gene_idx"))
     return (raw.filter(F.col("value").isNotNull() & (F.col("value") >= 0))
             .join(gene_keys, "gene_idx", "left_semi")
             .join(cell_keys, "cell_idx", "left_semi"))
@@ -93,7 +93,10 @@ def count_entries(raw: DataFrame, cells: DataFrame, genes: DataFrame,
     if check_layer:
         require_layer(raw, layer)
     layer_rows = raw.filter(F.col("layer") == layer)
-    merged = latest_per_key(valid_counts(layer_rows, cells, genes))
+    # One shuffle by cell: the merge (keyed by cell, gene, layer) and every
+    # later per-cell step (totals, normalisation, joins on cell_idx) reuse it.
+    by_cell = valid_counts(layer_rows, cells, genes).repartition("cell_idx")
+    merged = latest_per_key(by_cell)
     return merged.filter(F.col("value") != 0).select("cell_idx", "gene_idx", "value")
 
 

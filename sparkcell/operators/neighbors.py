@@ -126,17 +126,15 @@ def _chunk_candidates(points: DataFrame, n: int, dim: int, m: int, seed: int,
     rng = np.random.RandomState(seed)
     directions = rng.standard_normal((n_trees, dim))
     n_chunks = max(1, n // chunk_rows)
-    parts = []
+    projected = None
     for t in range(n_trees):
-        proj = points.select("id", "vector", _projection(F.col("vector"), directions[t])
-                             .alias("_proj"))
-        ranked = add_positions(proj, ["_proj", "id"], name="_pos")
-        parts.append(ranked.select(
-            "id", "vector", F.lit(t).alias("_tree"),
-            F.least(F.floor(F.col("_pos") / chunk_rows), F.lit(n_chunks - 1)).alias("_chunk")))
-    chunked = parts[0]
-    for p in parts[1:]:
-        chunked = chunked.unionByName(p)
+        proj = points.select("id", "vector", F.lit(t).alias("_tree"),
+                             _projection(F.col("vector"), directions[t]).alias("_proj"))
+        projected = proj if projected is None else projected.unionByName(proj)
+    ranked = add_positions(projected, ["_proj", "id"], by=["_tree"], name="_pos")
+    chunked = ranked.select(
+        "id", "vector", "_tree",
+        F.least(F.floor(F.col("_pos") / chunk_rows), F.lit(n_chunks - 1)).alias("_chunk"))
 
     def within(pdf: pd.DataFrame) -> pd.DataFrame:
         ids = pdf["id"].to_numpy(np.int64)

@@ -66,24 +66,36 @@ def normalize_job(raw: DataFrame, cells: DataFrame, genes: DataFrame, lines: Dat
     if flavor not in FLAVORS:
         raise ValueError(f"unknown normalisation flavor {flavor!r}; expected one of {FLAVORS}")
     require_layer(raw, layer)
+    spark = raw.sparkSession
     one_list = lines.filter(F.col("list_name") == list_name)
-    kept = cut_lineage(kept_cells(lines, cells, list_name))
+    kept = kept_cells(lines, cells, list_name)
     counts = count_entries(raw, cells, genes, layer, check_layer=False)
-    kept_counts = cut_lineage(counts.join(kept.select("cell_idx").distinct(), "cell_idx",
-                                          "left_semi"))
-    entries = cut_lineage(normalize_log1p(kept_counts, target_sum, flavor))
+    kept_counts = counts.join(kept.select("cell_idx").distinct(), "cell_idx", "left_semi")
     gene_axis = genes.select("gene_idx", "gene_id")
+    if out_dir:
+        # written tables double as the lineage cut for the later stages
+        base = out_dir.rstrip("/")
+        kept.write.mode("overwrite").parquet(f"{base}/normalized/cells")
+        kept = spark.read.parquet(f"{base}/normalized/cells")
+        kept_counts.write.mode("overwrite").parquet(f"{base}/kept_counts")
+        kept_counts = spark.read.parquet(f"{base}/kept_counts")
+        entries = normalize_log1p(kept_counts, target_sum, flavor)
+        entries.write.mode("overwrite").parquet(f"{base}/normalized/entries")
+        entries = spark.read.parquet(f"{base}/normalized/entries")
+    else:
+        kept = cut_lineage(kept)
+        kept_counts = cut_lineage(kept_counts)
+        entries = normalize_log1p(kept_counts, target_sum, flavor)
     matrix = CellMatrix(entries, kept, gene_axis)
     result = NormalizeResult(matrix, cell_list_problems(one_list, cells),
                              quarantine_counts(raw, cells, genes), kept_counts,
                              feature_table(genes))
     if out_dir:
-        base = out_dir.rstrip("/")
-        write_matrix(matrix, f"{base}/normalized", features=result.features)
+        gene_axis.write.mode("overwrite").parquet(f"{base}/normalized/genes")
+        result.features.write.mode("overwrite").parquet(f"{base}/normalized/features")
         result.problems.write.mode("overwrite").parquet(f"{base}/cell_list_problems")
         result.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-        kept_counts.write.mode("overwrite").parquet(f"{base}/kept_counts")
-        mark_complete(raw.sparkSession, base)
+        mark_complete(spark, base)
     return result
 
 
