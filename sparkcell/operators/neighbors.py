@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkcell.functions.lineage import cut_lineage
 from sparkcell.functions.ranking import add_positions
 from sparkcell.session import ensure_package
 
@@ -164,21 +165,24 @@ def knn_approx(points: DataFrame, k: int = DEFAULT_K, seed: int = 0,
     dim = len(points.select("vector").first()["vector"])
     chunk_rows = max(chunk_rows, k)
     cand = _chunk_candidates(points, n, dim, m, seed, n_trees, chunk_rows)
-    current = _top_per_src(cand.dropDuplicates(["src", "dst"]), m)
+    points = cut_lineage(points)
+    current = cut_lineage(_top_per_src(cand.dropDuplicates(["src", "dst"]), m))
     for _ in range(refine_rounds):
         pairs = current.select("src", "dst")
         reverse = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         both = pairs.unionByName(reverse).distinct()
         # second hop over forward lists only: k - 1 rows per middle point and edge
-        hop = (both.alias("a").join(pairs.alias("b"), F.col("a.dst") == F.col("b.src"))
+        # candidate lists grow with the points: keep these joins shuffled, never broadcast
+        hop = (both.alias("a").join(pairs.alias("b").hint("merge"),
+                                    F.col("a.dst") == F.col("b.src"))
                .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst")))
         cands = (hop.unionByName(both).filter(F.col("src") != F.col("dst")).distinct())
         vec = points.select("id", "vector")
-        scored = (cands.join(vec.select(F.col("id").alias("src"), F.col("vector").alias("_vs")),
-                             "src")
-                  .join(vec.select(F.col("id").alias("dst"), F.col("vector").alias("_vd")), "dst")
+        vs = vec.select(F.col("id").alias("src"), F.col("vector").alias("_vs")).hint("merge")
+        vd = vec.select(F.col("id").alias("dst"), F.col("vector").alias("_vd")).hint("merge")
+        scored = (cands.join(vs, "src").join(vd, "dst")
                   .select("src", "dst", euclidean(F.col("_vs"), F.col("_vd")).alias("distance")))
-        current = _top_per_src(scored, m)
+        current = cut_lineage(_top_per_src(scored, m))
     return current
 
 
@@ -193,7 +197,8 @@ def knn(points: DataFrame, k: int = DEFAULT_K, seed: int = 0,
 
 def knn_recall(approx: DataFrame, exact: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Per point: how many exact neighbours the approximate lists contain."""
-    found = (exact.select("src", "dst").join(approx.select("src", "dst"), ["src", "dst"])
+    found = (exact.select("src", "dst").join(approx.select("src", "dst").hint("merge"),
+                                             ["src", "dst"])
              .groupBy("src").agg(F.count(F.lit(1)).alias("found")))
     per_src = exact.groupBy("src").agg(F.count(F.lit(1)).alias("m"))
     return (points.select(F.col("id").alias("src")).join(per_src, "src", "left")
