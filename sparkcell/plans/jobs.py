@@ -559,8 +559,13 @@ def pca_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------
 
+# Bumped whenever a stream's state or sink layout changes: a checkpoint only
+# resumes the query that wrote it.
+STREAM_LAYOUT = 2
+
+
 def _stream_dirs(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
-    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(base)}"
+    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(base, STREAM_LAYOUT)}"
     return f"{root}/sink", f"{root}/checkpoint"
 
 

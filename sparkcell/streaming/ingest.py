@@ -1,10 +1,10 @@
 """Streaming upsert of count deliveries with per-key state.
 
 Rows are read as a stream. Invalid rows go to a quarantine side table. Valid
-rows are grouped by entry key (cell, gene, layer) in
-``applyInPandasWithState``; the state holds the key's current winner (the
-greatest loaded_at, ties by greatest value). Whenever a batch changes a
-key's winner, one change row (old value, new value) is emitted. Each
+rows are grouped by cell in ``applyInPandasWithState``; the state holds the
+current winner of each of the cell's (gene, layer) entries (the greatest
+loaded_at, ties by greatest value). Whenever a batch changes an entry's
+winner, one change row (old value, new value) is emitted. Each
 micro-batch's changes and quarantined rows are written under the batch id,
 overwriting any earlier attempt of the same batch, so a restart from the
 checkpoint neither loses nor repeats rows.
@@ -14,7 +14,7 @@ From the change log:
 * per-cell totals and per-gene moments are sums of the changes' deltas, so
   a correction replaces the old value instead of adding to it and copies
   add nothing.
-State is one winner per key, so no group grows with the data.
+A cell's state is bounded by the gene axis, so no group grows with the data.
 """
 
 from __future__ import annotations
@@ -35,30 +35,48 @@ from sparkcell.sources.fs import exists
 
 CHANGE_SCHEMA = ("cell_idx long, gene_idx long, layer string, old_value double, "
                  "new_value double, sample_id string, loaded_at timestamp")
-STATE_SCHEMA = "loaded_us long, value double, sample_id string"
+STATE_SCHEMA = ("genes array<long>, layers array<string>, loaded_us array<long>, "
+                "vals array<double>, samples array<string>")
 
 
 def _winner_changes(key, batches: Iterator[pd.DataFrame], state):
-    cell_idx, gene_idx, layer = key
-    best = None
+    """Per cell: update the winner of each (gene, layer) and emit the changed ones.
+
+    The state of a cell holds one winner per (gene, layer) entry it has, so it
+    is bounded by the gene axis; grouping by cell keeps the number of Python
+    calls per micro-batch at the number of cells touched.
+    """
+    (cell_idx,) = key
+    current: dict = {}
     if state.exists:
-        loaded_us, value, sample_id = state.get
-        best = (int(loaded_us), float(value), sample_id)
-    old = best
+        genes, layers, loaded, vals, samples = state.get
+        for g, lay, lu, v, smp in zip(genes, layers, loaded, vals, samples):
+            current[(int(g), lay)] = (int(lu), float(v), smp)
+    before = dict(current)
     for pdf in batches:
         us = (pd.to_datetime(pdf["loaded_at"], utc=True).astype("int64") // 1000).to_numpy()
-        for lu, v, s in zip(us, pdf["value"].to_numpy(), pdf["sample_id"].to_numpy()):
-            cand = (int(lu), float(v), s)
-            if best is None or (cand[0], cand[1], cand[2]) > (best[0], best[1], best[2]):
-                best = cand
-    if best is None or best == old:
+        for g, lay, lu, v, smp in zip(pdf["gene_idx"].to_numpy(), pdf["layer"].to_numpy(), us,
+                                      pdf["value"].to_numpy(), pdf["sample_id"].to_numpy()):
+            k = (int(g), lay)
+            cand = (int(lu), float(v), smp)
+            if k not in current or cand > current[k]:
+                current[k] = cand
+    changed = [k for k, win in current.items() if before.get(k) != win]
+    if not changed:
         return
-    state.update((best[0], best[1], best[2]))
+    keys = sorted(current)
+    state.update(([k[0] for k in keys], [k[1] for k in keys],
+                  [current[k][0] for k in keys], [current[k][1] for k in keys],
+                  [current[k][2] for k in keys]))
+    changed.sort()
     yield pd.DataFrame({
-        "cell_idx": [cell_idx], "gene_idx": [gene_idx], "layer": [layer],
-        "old_value": [None if old is None else old[1]], "new_value": [best[1]],
-        "sample_id": [best[2]],
-        "loaded_at": [pd.Timestamp(best[0] * 1000, tz="UTC")],
+        "cell_idx": [cell_idx] * len(changed),
+        "gene_idx": [k[0] for k in changed],
+        "layer": [k[1] for k in changed],
+        "old_value": [before[k][1] if k in before else None for k in changed],
+        "new_value": [current[k][1] for k in changed],
+        "sample_id": [current[k][2] for k in changed],
+        "loaded_at": [pd.Timestamp(current[k][0] * 1000, tz="UTC") for k in changed],
     })
 
 
@@ -96,7 +114,7 @@ def stream_count_changes(spark: SparkSession, source_path: str, cells: DataFrame
 
     changes = (tagged.filter(F.col("reason").isNull())
                .select("cell_idx", "gene_idx", "layer", "value", "sample_id", "loaded_at")
-               .groupBy("cell_idx", "gene_idx", "layer")
+               .groupBy("cell_idx")
                .applyInPandasWithState(_winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
                                        GroupStateTimeout.NoTimeout))
 
