@@ -158,3 +158,28 @@ def test_each_rule_fires(spark, overrides, emb, lod, want):
     assert summary["valid"] == (not want)
 
 
+
+
+def test_text_list_file_keeps_line_order(spark):
+    import gzip
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="list-test-")
+    path = os.path.join(folder, "kept.txt.gz")
+    # made-up barcodes in reversed order, with blank and padded lines
+    with gzip.open(path, "wt") as fh:
+        fh.write("ZZZ-1\n\n  YYY-1\t\r\nXXX-1\n")
+    from sparkcell.sources.cell_list_io import read_cell_list_lines
+    got = read_cell_list(read_cell_list_lines(spark, path, "kept")).orderBy("pos").collect()
+    assert [r.cell_id for r in got] == ["ZZZ-1", "YYY-1", "XXX-1"]
+
+
+def test_dense_round_trip_and_gene_major_vectors(spark):
+    from sparkcell.operators.matrix import dense_to_entries, to_vectors
+    df = spark.createDataFrame([(1, [0.0, 2.0, 0.0]), (2, [3.0, 0.0, 4.0]), (3, [0.0, 0.0, 0.0])],
+                               "id long, v array<double>")
+    entries = dense_to_entries(df, "id", "v")
+    genes = spark.createDataFrame([(0,), (1,), (2,), (5,)], "gene_idx long")
+    got = {r.gene_idx: (list(r.keys), list(r.vals))
+           for r in to_vectors(entries, genes, by="gene").collect()}
+    assert got == {0: ([2], [3.0]), 1: ([1], [2.0]), 2: ([2], [4.0]), 5: ([], [])}
