@@ -110,6 +110,10 @@ def knn_exact(points: DataFrame, k: int = DEFAULT_K, n_points: int | None = None
                              "dst": np.asarray(dst, dtype=np.int64),
                              "distance": np.asarray(dist, dtype=np.float64)})
 
+    n_pairs = max(1, min(n_blocks * n_blocks,
+                         4 * points.sparkSession.sparkContext.defaultParallelism))
+    queries = queries.repartition(n_pairs, "qb", "rb")
+    refs = refs.repartition(n_pairs, "qb", "rb")
     local = (queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb"))
              .applyInPandas(pair, EDGE_SCHEMA))
     return _top_per_src(local, m)
@@ -145,7 +149,25 @@ def _chunk_candidates(points: DataFrame, n: int, dim: int, m: int, seed: int,
                              "dst": np.asarray(dst, dtype=np.int64),
                              "distance": np.asarray(dist, dtype=np.float64)})
 
-    return chunked.groupBy("_tree", "_chunk").applyInPandas(within, EDGE_SCHEMA)
+    # Each chunk is a NumPy distance tile: spread the chunks over all cores
+    # instead of letting AQE coalesce the small shuffle into a few tasks.
+    n_groups = n_trees * n_chunks
+    parallel = points.sparkSession.sparkContext.defaultParallelism
+    spread = chunked.repartition(max(1, min(n_groups, 4 * parallel)), "_tree", "_chunk")
+    return spread.groupBy("_tree", "_chunk").applyInPandas(within, EDGE_SCHEMA)
+
+
+def _pair_distances(pairs: DataFrame) -> DataFrame:
+    """(src, dst, distance) for rows carrying both vectors, in Arrow batches."""
+    def dist(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            diff = _stack(pdf["_vs"]) - _stack(pdf["_vd"])
+            yield pd.DataFrame({"src": pdf["src"].to_numpy(np.int64),
+                                "dst": pdf["dst"].to_numpy(np.int64),
+                                "distance": np.sqrt(np.einsum("ij,ij->i", diff, diff))})
+    return pairs.mapInPandas(dist, EDGE_SCHEMA)
 
 
 def knn_approx(points: DataFrame, k: int = DEFAULT_K, seed: int = 0,
@@ -180,8 +202,8 @@ def knn_approx(points: DataFrame, k: int = DEFAULT_K, seed: int = 0,
         vec = points.select("id", "vector")
         vs = vec.select(F.col("id").alias("src"), F.col("vector").alias("_vs")).hint("merge")
         vd = vec.select(F.col("id").alias("dst"), F.col("vector").alias("_vd")).hint("merge")
-        scored = (cands.join(vs, "src").join(vd, "dst")
-                  .select("src", "dst", euclidean(F.col("_vs"), F.col("_vd")).alias("distance")))
+        scored = _pair_distances(cands.join(vs, "src").join(vd, "dst")
+                                 .select("src", "dst", "_vs", "_vd"))
         current = cut_lineage(_top_per_src(scored, m))
     return current
 
