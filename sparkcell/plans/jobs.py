@@ -487,7 +487,8 @@ def chain_clusters(spark: SparkSession, base: str) -> DataFrame:
 def resumed_chain_clusters(spark: SparkSession, base: str) -> DataFrame:
     """The chain in a run folder named by its inputs, reusing stages completed earlier."""
     t = _t(spark, base)
-    run_dir = f"{work_dir(spark).rstrip('/')}/chain-{_run_key(base, ChainParams())}"
+    run_dir = (f"{work_dir(spark).rstrip('/')}/chain-"
+               f"{_run_key(base, ChainParams(), STREAM_LAYOUT)}")
     res = run_chain(spark, t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists,
                     run_dir)
     return res.clusters.select("cell_idx", "cell_id", "cluster")

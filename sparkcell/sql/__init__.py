@@ -413,3 +413,47 @@ WITH st AS ({PEARSON_RESIDUAL_VARIANCE}), nj AS ({NORMALIZE_JOB})
 SELECT cell_idx, gene_idx, value FROM nj
 WHERE gene_idx IN (SELECT gene_idx FROM st WHERE selected)
 """
+
+
+def seurat_per_library(n_top: int = 200) -> str:
+    """Binned-dispersion selection within each library's kept cells, dense over genes."""
+    return f"""
+WITH kept AS (SELECT k.cell_idx, b.sample_id FROM ({_kept('qc_pass')}) k
+              JOIN cell_barcodes b USING (cell_idx)),
+lib AS (SELECT sample_id, count(*)::DOUBLE AS n FROM kept GROUP BY 1 HAVING count(*) >= 2),
+y AS (SELECT nj.gene_idx, nj.value, kept.sample_id FROM ({NORMALIZE_JOB}) nj
+      JOIN kept USING (cell_idx)),
+s AS (SELECT sample_id, gene_idx, sum(exp(value) - 1) AS s1, sum((exp(value) - 1) ^ 2) AS s2
+      FROM y GROUP BY ALL),
+m AS (
+  SELECT l.sample_id, g.gene_idx, coalesce(s.s1, 0) / l.n AS mean,
+         (coalesce(s.s2, 0) - l.n * (coalesce(s.s1, 0) / l.n) ^ 2) / (l.n - 1) AS var
+  FROM lib l CROSS JOIN gene_annotations g
+  LEFT JOIN s ON s.sample_id = l.sample_id AND s.gene_idx = g.gene_idx),
+d AS (SELECT *, CASE WHEN mean = 0 THEN 1e-12 ELSE mean END AS mr FROM m),
+e AS (SELECT *, CASE WHEN var > 0 THEN ln(var / mr) END AS dispersion, ln(1 + mr) AS lm FROM d),
+bnd AS (SELECT sample_id, min(lm) AS lo, max(lm) AS hi FROM e GROUP BY 1),
+b AS (
+  SELECT e.*, CASE WHEN hi > lo THEN greatest(1, least(20, CAST(ceil((lm - lo) / ((hi - lo) / 20))
+                                                                  AS INTEGER)))
+                   ELSE 1 END AS bin
+  FROM e JOIN bnd USING (sample_id)),
+bs AS (SELECT sample_id, bin, avg(dispersion) AS bm, stddev_samp(dispersion) AS bsd,
+              count(*) AS bn
+       FROM b WHERE dispersion IS NOT NULL GROUP BY ALL),
+sc AS (
+  SELECT b.sample_id, b.gene_idx,
+         round(CASE WHEN dispersion IS NULL THEN NULL WHEN bn = 1 THEN 1.0
+                    WHEN bsd = 0 THEN NULL ELSE (dispersion - bm) / bsd END, 9) AS score
+  FROM b LEFT JOIN bs USING (sample_id, bin)),
+r AS (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY score DESC, gene_idx) AS rk
+      FROM sc WHERE score IS NOT NULL),
+cut AS (SELECT sample_id, min(score) AS c FROM r WHERE rk <= {n_top} GROUP BY 1),
+fl AS (SELECT sc.sample_id, sc.gene_idx, sc.score,
+              row_number() OVER (PARTITION BY sc.sample_id ORDER BY sc.gene_idx) AS pos
+       FROM sc JOIN cut USING (sample_id) WHERE sc.score >= cut.c)
+SELECT sample_id, gene_idx, score FROM fl WHERE pos <= {n_top}
+"""
+
+
+HVG_PER_LIBRARY = seurat_per_library()

@@ -94,3 +94,9 @@ def test_streams_and_round_trips_match_sql(spark, odd, name, job, sql, key):
         assert got["vals"].tolist() == want["vals"].tolist()
         return
     assert_same_rows(got, want, key)
+
+
+def test_per_library_selection_matches_dense_sql(spark, sf01):
+    got = jobs.per_library_hvg(spark, sf01).toPandas()
+    want = duck(sf01).execute(S.HVG_PER_LIBRARY).df()
+    assert_same_rows(got, want, ["sample_id", "gene_idx"], decimals=9)
