@@ -19,9 +19,8 @@ from sparkcell.operators import features as feat
 from sparkcell.operators.axes import axis_positions, cell_vectors, feature_table, resolve_axis_ids
 from sparkcell.operators.cell_lists import (cell_list_problems, kept_cells, read_cell_list,
                                             resolve_cell_list)
-from sparkcell.operators.clusters import (cluster_connectivity, cluster_labels,
-                                          cluster_mean_scores, partition_quality,
-                                          sample_composition)
+from sparkcell.operators.clusters import (cluster_connectivity, cluster_mean_scores,
+                                          partition_quality, sample_composition)
 from sparkcell.operators.connectivities import (connectivities_gauss, connectivities_umap,
                                                  neighbor_graph)
 from sparkcell.operators.embedding import (as_points, dense_points, embedding_entries,
@@ -29,7 +28,6 @@ from sparkcell.operators.embedding import (as_points, dense_points, embedding_en
 from sparkcell.operators.graph import connected_components
 from sparkcell.operators.ingest import (count_entries, merge_counts, quarantine_counts,
                                         read_count_matrix)
-from sparkcell.operators.leiden import leiden
 from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long

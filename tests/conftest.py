@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from sparkcell.session import build_session  # noqa: E402
+from sparkcell.session import build_session
 
 PROJECT_TABLES = ["umi_counts", "cell_barcodes", "gene_annotations", "cell_lists",
                   "cell_embeddings", "pca_submissions", "pca_submission_rows", "embeddings",
