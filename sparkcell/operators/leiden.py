@@ -330,14 +330,19 @@ def _in_group_solver(objective: str, resolution: float, total_weight: float, see
         nodes = pdf[pdf["kind"] == 0].sort_values("node")
         ids = nodes["node"].to_numpy(np.int64)
         n = len(ids)
-        edges = pdf[pdf["kind"] == 1]
+        edges = pdf[pdf["kind"] == 1].sort_values(["node", "other"])
         src = np.searchsorted(ids, edges["node"].to_numpy(np.int64))
         dst = np.searchsorted(ids, edges["other"].to_numpy(np.int64))
         w = edges["w"].to_numpy(np.float64)
         start = nodes["label"].to_numpy(np.int64)
-        labels = _louvain_arrays(n, nodes["size"].to_numpy(np.float64),
-                                 nodes["strength"].to_numpy(np.float64), src, dst, w, start,
-                                 objective, resolution, total_weight, seed, n_iterations)
+        strength = nodes["strength"].to_numpy(np.float64)
+        weight_sum = total_weight
+        if split:
+            # the whole graph is here: sum in a fixed order so reruns give equal bits
+            strength = np.bincount(src, weights=w, minlength=n)
+            weight_sum = float(np.sum(w))
+        labels = _louvain_arrays(n, nodes["size"].to_numpy(np.float64), strength, src, dst, w,
+                                 start, objective, resolution, weight_sum, seed, n_iterations)
         if split:
             labels = _split_disconnected(n, src, dst, labels)
         first = {}
