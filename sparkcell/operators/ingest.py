@@ -100,6 +100,19 @@ def count_entries(raw: DataFrame, cells: DataFrame, genes: DataFrame,
     return merged.filter(F.col("value") != 0).select("cell_idx", "gene_idx", "value")
 
 
+def layered_entries(raw: DataFrame, cells: DataFrame, genes: DataFrame,
+                    layers: list[str]) -> DataFrame:
+    """Non-zero current entries (cell_idx, gene_idx, layer, value) of several layers.
+
+    One scan and one shuffle by cell serve every layer; filter by ``layer``
+    afterwards (Spark reuses the shared exchange).
+    """
+    rows = raw.filter(F.col("layer").isin(layers))
+    by_cell = valid_counts(rows, cells, genes).repartition("cell_idx")
+    merged = latest_per_key(by_cell)
+    return merged.filter(F.col("value") != 0).select("cell_idx", "gene_idx", "layer", "value")
+
+
 def read_count_matrix(raw: DataFrame, cells: DataFrame, genes: DataFrame,
                       layer: str = "counts") -> DataFrame:
     """One layer of the count matrix with both ids, corrections settled.

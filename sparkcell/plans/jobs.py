@@ -26,8 +26,8 @@ from sparkcell.operators.connectivities import (connectivities_gauss, connectivi
 from sparkcell.operators.embedding import (as_points, dense_points, embedding_entries,
                                            embedding_problems, valid_points)
 from sparkcell.operators.graph import connected_components
-from sparkcell.operators.ingest import (count_entries, merge_counts, quarantine_counts,
-                                        read_count_matrix)
+from sparkcell.operators.ingest import (count_entries, layered_entries, merge_counts,
+                                        quarantine_counts, read_count_matrix, require_layer)
 from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long
@@ -108,9 +108,11 @@ def sparse_cell_vectors(spark: SparkSession, base: str) -> DataFrame:
 def cell_qc(spark: SparkSession, base: str) -> DataFrame:
     """Per-cell totals, detected genes and unspliced totals."""
     t = _t(spark, base)
-    counts = count_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations, "counts")
-    unspliced = count_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations, "unspliced",
-                              check_layer=False)
+    require_layer(t.umi_counts, "counts")
+    both = layered_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations,
+                           ["counts", "unspliced"])
+    counts = both.filter(F.col("layer") == "counts").drop("layer")
+    unspliced = both.filter(F.col("layer") == "unspliced").drop("layer")
     return cell_qc_metrics(counts, unspliced, t.cell_barcodes)
 
 
