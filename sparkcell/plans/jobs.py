@@ -488,7 +488,7 @@ def resumed_chain_clusters(spark: SparkSession, base: str) -> DataFrame:
     """The chain in a run folder named by its inputs, reusing stages completed earlier."""
     t = _t(spark, base)
     run_dir = (f"{work_dir(spark).rstrip('/')}/chain-"
-               f"{_run_key(base, ChainParams(), STREAM_LAYOUT)}")
+               f"{_run_key(base, ChainParams(), RUN_LAYOUT)}")
     res = run_chain(spark, t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists,
                     run_dir)
     return res.clusters.select("cell_idx", "cell_id", "cluster")
@@ -560,13 +560,13 @@ def pca_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------
 
-# Bumped whenever a stream's state or sink layout changes: a checkpoint only
-# resumes the query that wrote it.
-STREAM_LAYOUT = 2
+# Bumped whenever a stream state, sink or stage layout changes: a checkpoint only
+# resumes the query that wrote it, and a run folder only the chain that wrote it.
+RUN_LAYOUT = 3
 
 
 def _stream_dirs(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
-    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(base, STREAM_LAYOUT)}"
+    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(base, RUN_LAYOUT)}"
     return f"{root}/sink", f"{root}/checkpoint"
 
 
