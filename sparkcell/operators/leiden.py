@@ -13,6 +13,10 @@ Each level alternates a local-moving phase with aggregation:
   blocks cannot make the partition worse.
 * Aggregation. Clusters become the nodes of the next level; edge weights
   between clusters are summed, internal weight becomes a self-loop.
+* A level graph within the block bounds (and every coarser level below
+  them) runs the full Leiden loop in one task: local moving, refinement
+  (singletons merge into well-connected sub-clusters of their cluster) and
+  aggregation by the refined sub-clusters.
 
 The whole procedure runs ``n_iterations`` times, each starting from the
 previous partition. Finally every cluster is split into its connected
@@ -228,14 +232,66 @@ def _aggregate(nodes: DataFrame, edges: DataFrame, labels: DataFrame):
     return agg_nodes, agg_edges, agg_labels
 
 
+def _refine(l_n: int, lab: np.ndarray, a: np.ndarray, ptr: np.ndarray, ed: np.ndarray,
+            ew: np.ndarray, lam: float, visit: np.ndarray) -> np.ndarray:
+    """Leiden refinement: merge singletons into well-connected sub-clusters.
+
+    Inside each cluster every node starts alone. A node that is still alone
+    and well connected to the rest of its cluster joins the neighbouring
+    sub-cluster (of the same cluster, itself well connected) with the best
+    non-negative gain. Sub-clusters grow only along edges, so each is
+    connected. Returns one sub-cluster id per node.
+    """
+    n_lab = int(lab.max()) + 1 if l_n else 0
+    total = np.bincount(lab, weights=a, minlength=n_lab)
+    to_own = np.zeros(l_n)
+    for v in range(l_n):
+        lo, hi = ptr[v], ptr[v + 1]
+        if lo < hi:
+            same = lab[ed[lo:hi]] == lab[v]
+            to_own[v] = float(np.sum(ew[lo:hi][same]))
+    ref = np.arange(l_n)
+    ref_a = a.astype(float).copy()
+    ref_out = to_own.copy()            # weight from the sub-cluster to its cluster
+    ref_in = np.zeros(l_n)             # weight inside the sub-cluster, both directions
+    alone = np.ones(l_n, dtype=bool)
+    for v in visit:
+        c = lab[v]
+        if not alone[v] or to_own[v] < lam * a[v] * (total[c] - a[v]) - EPS:
+            continue
+        lo, hi = ptr[v], ptr[v + 1]
+        wsum: dict = {}
+        for u, wt in zip(ed[lo:hi], ew[lo:hi]):
+            if lab[u] == c and u != v:
+                r = ref[u]
+                wsum[r] = wsum.get(r, 0.0) + wt
+        best, best_r = 0.0, -1
+        for r in sorted(wsum):
+            if ref_out[r] - ref_in[r] < lam * ref_a[r] * (total[c] - ref_a[r]) - EPS:
+                continue
+            gain = wsum[r] - lam * a[v] * ref_a[r]
+            if gain > best + EPS or (best_r < 0 and gain >= -EPS):
+                best, best_r = gain, r
+        if best_r >= 0:
+            own = ref[v]
+            ref[v] = best_r
+            ref_a[best_r] += ref_a[own]
+            ref_in[best_r] += 2.0 * wsum[best_r]
+            ref_out[best_r] += ref_out[own]
+            alone[v] = False
+            alone[ref == best_r] = False
+    return ref
+
+
 def _louvain_arrays(n: int, size: np.ndarray, strength: np.ndarray, src: np.ndarray,
                     dst: np.ndarray, w: np.ndarray, labels: np.ndarray, objective: str,
                     resolution: float, total_weight: float, seed: int,
                     n_iterations: int) -> np.ndarray:
-    """Multi-level local moving on one bounded graph held by a single task.
+    """Leiden on one bounded graph held by a single task: move, refine, aggregate.
 
     Nodes are 0..n-1; ``labels`` is the starting partition (any ints).
-    Returns one cluster label per node (the smallest member index).
+    Aggregate nodes are the refined sub-clusters and start in the cluster
+    their members were moved to. Returns one cluster label per node.
     """
     lam = _lambda(objective, resolution, total_weight)
     a_base = size.astype(float) if objective == "cpm" else strength.astype(float)
@@ -283,20 +339,24 @@ def _louvain_arrays(n: int, size: np.ndarray, strength: np.ndarray, src: np.ndar
                 moved_any += moved
                 if moved == 0:
                     break
-            comm_ids, comm = np.unique(l_lab, return_inverse=True)
-            m = len(comm_ids)
-            member = comm[member]
-            if m == l_n or (moved_any == 0 and level > 0):
-                l_lab = np.arange(m)
+            _, l_lab = np.unique(l_lab, return_inverse=True)
+            refined = _refine(l_n, l_lab, l_a, ptr, ed, ew, lam, visit)
+            _, r = np.unique(refined, return_inverse=True)
+            m = len(np.unique(r))
+            n_clusters = int(l_lab.max()) + 1 if l_n else 0
+            if m == l_n or (moved_any == 0 and level > 0 and m == n_clusters):
                 break
-            key = comm[l_src] * m + comm[l_dst]
+            cluster_of = np.zeros(m, dtype=np.int64)
+            cluster_of[r] = l_lab
+            key = r[l_src] * m + r[l_dst]
             uniq, inv = np.unique(key, return_inverse=True)
             l_w = np.bincount(inv, weights=l_w)
             l_src, l_dst = uniq // m, uniq % m
-            l_a = np.bincount(comm, weights=l_a, minlength=m)
+            l_a = np.bincount(r, weights=l_a, minlength=m)
+            member = r[member]
             l_n = m
-            l_lab = np.arange(m)
-        labels = l_lab[member] if len(l_lab) > member.max(initial=0) else member
+            l_lab = cluster_of
+        labels = l_lab[member]
     return labels
 
 
