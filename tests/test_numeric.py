@@ -265,3 +265,16 @@ def test_too_many_genes_requested(spark):
         feat.gene_dispersion_stats(_entries(spark, np.ones((3, 5))), genes, 3, 6)
 
 
+
+
+def test_two_level_partial_sums_match(spark, sparse_matrix, monkeypatch):
+    import sparkcell.operators.pca as P
+    x = sparse_matrix
+    genes = _axis(spark, x.shape[1], "gene")
+    vec = positioned_vectors(_entries(spark, x), _axis(spark, x.shape[0], "cell"),
+                             genes).repartition(9)
+    one = pca_exact(vec, genes, 3)
+    monkeypatch.setattr(P, "SINGLE_LEVEL_TASKS", 1)
+    two = pca_exact(vec, genes, 3)
+    np.testing.assert_allclose(two.variance, one.variance, rtol=1e-12)
+    np.testing.assert_allclose(two.loadings, one.loadings, atol=1e-12)
