@@ -1,7 +1,7 @@
 """k-nearest-neighbour search over dense embeddings.
 
 Exact search compares blocks of points pairwise: every point is sent to one
-(query block, reference block) group per block, each group computes true
+(query block, candidate block) group per block, each group computes true
 Euclidean distances in NumPy and keeps only its local top k, and a window
 per source merges the local lists. Nothing emits all pairs.
 
@@ -44,7 +44,7 @@ def euclidean(a: F.Column, b: F.Column) -> F.Column:
 
 
 def _local_topk(q_ids, q_vecs, r_ids, r_vecs, m):
-    """Top-m (distance, dst) per query among references, self excluded by id."""
+    """Top-m (distance, dst) per query among the candidates, self excluded by id."""
     out_src, out_dst, out_d = [], [], []
     if len(r_ids) == 0 or m <= 0:
         return out_src, out_dst, out_d

@@ -65,7 +65,7 @@ def ensure_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Operators that run NumPy kernels in ``mapInPandas`` / ``applyInPandas``
-    reference the package's functions, so the package is zipped once per
+    call the package's functions, so the package is zipped once per
     application and added with ``addPyFile`` (Spark copies it to every
     executor).
     """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several queries return.
+"""DuckDB statements (DuckDB dialect) of what several jobs return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names. The test suite runs them in DuckDB and compares the

@@ -1,4 +1,4 @@
-"""Comparison helpers for Spark results against DuckDB or NumPy references."""
+"""Comparison helpers for Spark results against DuckDB or dense NumPy versions."""
 
 from __future__ import annotations
 
