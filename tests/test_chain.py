@@ -47,3 +47,33 @@ def test_ingest_stream_restart_changes_nothing(spark, odd):
     stream_count_changes(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
                          sink, ckpt)
     assert sorted(current_counts(spark, sink).collect()) == first
+
+
+def test_stream_over_many_deliveries_in_reverse_order_equals_merge(spark, odd, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from sparkcell.operators.ingest import merge_counts
+    t = Tables(spark, odd)
+    raw = t.umi_counts.withColumn(
+        "_month", F.floor(F.unix_micros("loaded_at") / F.lit(30 * 86400 * 1_000_000)))
+    pdf = raw.toPandas()
+    for col in ("sequenced_at", "loaded_at"):
+        pdf[col] = pdf[col].dt.tz_localize("UTC")
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    months = sorted(pdf["_month"].unique())
+    # newest deliveries first, so corrections arrive before the rows they replace
+    for k, month in enumerate(reversed(months)):
+        part = pdf[pdf["_month"] == month].drop(columns="_month")
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False),
+                       str(folder / f"delivery-{k:03d}.parquet"), coerce_timestamps="us")
+    root = scratch_path(spark, "stream-many")
+    stream_count_changes(spark, str(folder), t.cell_barcodes, t.gene_annotations,
+                         f"{root}/sink", f"{root}/ckpt")
+    got = sorted(tuple(r) for r in current_counts(spark, f"{root}/sink").collect())
+    want = sorted(tuple(r) for r in merge_counts(t.umi_counts, t.cell_barcodes,
+                                                 t.gene_annotations).collect())
+    assert len(months) > 3
+    assert got == want
