@@ -77,3 +77,14 @@ def test_stream_over_many_deliveries_in_reverse_order_equals_merge(spark, odd, t
                                                  t.gene_annotations).collect())
     assert len(months) > 3
     assert got == want
+
+    from sparkcell.streaming.ingest import running_cell_totals
+    merged = merge_counts(t.umi_counts, t.cell_barcodes, t.gene_annotations)
+    expect = (merged.filter((F.col("layer") == "counts") & (F.col("value") > 0))
+              .groupBy("cell_idx").agg(F.sum("value").alias("t"), F.count("*").alias("n"))
+              .toPandas().set_index("cell_idx"))
+    totals = running_cell_totals(spark, f"{root}/sink").toPandas().set_index("cell_idx")
+    assert sorted(totals.index) == sorted(expect.index)
+    diff = (totals["total_counts"] - expect.loc[totals.index, "t"]).abs().max()
+    assert diff < 1e-9
+    assert (totals["n_genes"] == expect.loc[totals.index, "n"]).all()
