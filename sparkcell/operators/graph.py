@@ -1,69 +1,78 @@
 """Connected components of large undirected graphs.
 
-Uses the alternating large-star / small-star rounds of Kiveris et al.
-(2014): every round is two aggregations and two joins over the edge list,
-and the number of rounds grows with log^2 of the node count, not with the
-graph's diameter. Each round's edge list is checkpointed so lineage stays
-short.
+Every round each node adopts the smallest of itself and its neighbours in a
+pseudo-random order drawn for that round, and the edge list is rewritten in
+terms of the adopted nodes. A random order shrinks the graph by a constant
+factor a round whatever its shape, so rounds grow with the logarithm of the
+node count, not with the diameter. The smallest neighbour is a partially
+aggregated minimum and the rewriting joins a unique side, so a node with very
+many edges is pre-aggregated in the first step and split by the skew-join
+handling in the second.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkcell.functions.lineage import cut_lineage
 
-MAX_ROUNDS = 64
+# Far above what a shrinking graph needs; passing it means a fault, not a large input.
+MAX_ROUNDS = 200
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return (edges.select("a", "b")
-            .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
+def _canonical(edges: DataFrame) -> DataFrame:
+    return (edges.filter(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    return (both.join(m, "a").filter(F.col("b") > F.col("a"))
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+def _adopted(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, parent): the first of each node and its neighbours in the order of ``seed``."""
+    both = edges.select(F.explode(F.array(F.struct("a", "b"),
+                                          F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                        .alias("e")).select("e.*")
 
+    def ranked(name):
+        return F.struct(F.xxhash64(F.lit(seed), F.col(name)).alias("order"), F.col(name).alias("id"))
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    small = both.filter(F.col("b") < F.col("a"))
-    m = small.groupBy("a").agg(F.min("b").alias("m"))
-    spokes = (small.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-              .filter(F.col("a") != F.col("b")))
-    return spokes.unionByName(m.select("a", F.col("m").alias("b"))).distinct()
+    return (both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
+            .select(F.col("a").alias("node"), F.least("near", ranked("a")).getField("id").alias("parent")))
 
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _renamed(names: DataFrame, step: DataFrame, column: str) -> DataFrame:
+    """``column`` of ``names`` replaced by its parent in ``step``, where it has one."""
+    step = step.select(F.col("node").alias(column), "parent")
+    return (names.join(step, column, "left")
+            .withColumn(column, F.coalesce("parent", column)).drop("parent"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
     ``nodes`` has column ``node``; ``edges`` has (src, dst) and is taken as
-    undirected. Nodes without edges name themselves.
+    undirected. Nodes without edges name themselves. Repeated nodes and edges
+    count once.
     """
-    current = cut_lineage(_canonical(edges.select(F.col("src").alias("a"),
-                                                  F.col("dst").alias("b"))
-                                     .filter(F.col("a") != F.col("b"))))
-    for _ in range(MAX_ROUNDS):
-        nxt = cut_lineage(_canonical(_small_star(_large_star(current))))
-        changed = (nxt.exceptAll(current).limit(1).count() > 0
-                   or current.exceptAll(nxt).limit(1).count() > 0)
-        current = nxt
-        if not changed:
-            break
-    labels = (_symmetric(current).groupBy("a")
-              .agg(F.least(F.min("b"), F.first("a")).alias("component"))
-              .select(F.col("a").alias("node"), "component"))
-    return (nodes.select("node").distinct().join(labels, "node", "left")
-            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    current = cut_lineage(_canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
+    steps = []
+    while not current.isEmpty():
+        if len(steps) == MAX_ROUNDS:
+            raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+        step = cut_lineage(_adopted(current, len(steps)))
+        steps.append(step)
+        current = cut_lineage(_canonical(_renamed(_renamed(current, step, "a"), step, "b")))
+    nodes = nodes.select("node").distinct()
+    if not steps:
+        return nodes.select("node", F.col("node").alias("component"))
+    roots = reduce(lambda names, step: _renamed(names, step, "parent_"), steps[1:],
+                   steps[0].select("node", F.col("parent").alias("parent_")))
+    roots = cut_lineage(roots)
+    smallest = roots.groupBy("parent_").agg(F.min("node").alias("component"))
+    labels = roots.join(smallest, "parent_").select("node", "component")
+    return (nodes.join(labels, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def components_within(nodes: DataFrame, edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -35,15 +35,18 @@ def build_session(master: str = "local[*]", app_name: str = "sparkcell",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is
-    unset (a local session, such as in tests) is a folder under the system
-    temporary directory created and registered; on a cluster the setting
-    must name shared storage.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session, such as
+    in tests, may leave it unset: a folder under the system temporary directory
+    is then created and registered. On a cluster that folder would be a
+    different one on every machine, so a missing setting is an error there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to storage that the driver and all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         conf_dir = os.path.join(base, f"sparkcell-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
