@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
+from sparkcell.llm.shingles import portions
 from sparkcell.llm.tables import read_table
 
 MARK = "▁"
@@ -181,7 +182,7 @@ def encoded(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: s
         model = PieceModel(model_bytes)
         for batch in batches:
             # Few texts at a time, so that memory stays small when texts are long.
-            for part in _portions(batch, text_col):
+            for part in portions(batch, text_col, 2_000_000):
                 texts = part.column(text_col)
                 strings = texts.to_pylist()
                 coded = model.encode([t or "" for t in strings])
@@ -197,17 +198,6 @@ def encoded(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: s
     return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(encode, schema)
 
 
-def _portions(batch: pa.RecordBatch, text_col: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``most`` bytes of text each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        before = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def decoded(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of each list of ids in ``text_col``; null ids have a null text."""
     model_bytes = Path(model_file).read_bytes()
