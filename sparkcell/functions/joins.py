@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest number of rows a table may have to be broadcast explicitly. A gene
 # axis (tens of thousands of rows) fits; anything that grows with cells or
@@ -15,17 +14,3 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def small_table_bound(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Leave the broadcast decision to the planner's size check.
-
-    Without a row bound, the join is planned by Catalyst and AQE: a side is
-    broadcast only when its measured size is below
-    ``spark.sql.autoBroadcastJoinThreshold``, otherwise the join shuffles.
-    With ``max_rows``, the rows are counted first and the side is marked for
-    broadcast when it has at most that many.
-    """
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if small_table_bound(df, max_rows) else df

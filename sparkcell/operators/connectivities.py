@@ -126,8 +126,12 @@ def connectivities_gauss(knn: DataFrame) -> DataFrame:
             .filter(F.col("weight") > 0))
 
 
-def neighbor_graph(knn: DataFrame, weights: DataFrame) -> DataFrame:
-    """(src, dst, distance, weight): every pair with a kNN edge or a weight."""
+def neighbor_graph(knn: DataFrame, weights: DataFrame, keep_all: bool = False) -> DataFrame:
+    """(src, dst, distance, weight) of every pair with a weight above 0.
+
+    ``distance`` is null for pairs that are neighbours in the other direction only. With
+    ``keep_all``, neighbours without a weight stay too, with weight 0.
+    """
     return (knn.select("src", "dst", "distance")
-            .join(weights.select("src", "dst", "weight"), ["src", "dst"], "full")
-            .select("src", "dst", "distance", "weight"))
+            .join(weights.select("src", "dst", "weight"), ["src", "dst"], "full" if keep_all else "right")
+            .select("src", "dst", "distance", F.coalesce("weight", F.lit(0.0)).alias("weight")))

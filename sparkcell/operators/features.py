@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkcell.functions.joins import broadcast_if_small
 from sparkcell.functions.ranking import add_positions
 from sparkcell.session import ensure_package
 
@@ -124,29 +123,23 @@ def gene_dispersion_stats(entries: DataFrame, genes: DataFrame, n_cells: int,
     _check_n_top(genes, n_top)
     scored = binned_dispersion(gene_moments(entries, genes, n_cells))
     flagged = seurat_flags(scored, n_top)
-    return (flagged.join(broadcast_if_small(genes.select("gene_idx", "gene_id")), "gene_idx")
+    return (flagged.join(genes.select("gene_idx", "gene_id"), "gene_idx")
             .select("gene_idx", "gene_id", "mean", "var", "dispersion", "bin", "score",
                     "highly_variable"))
 
 
-def select_seurat(entries: DataFrame, genes: DataFrame, n_cells: int,
-                  n_top: int = 2000) -> DataFrame:
-    """Gene keys chosen by binned dispersion: (gene_idx, score)."""
-    stats = gene_dispersion_stats(entries, genes, n_cells, n_top)
-    return stats.filter("highly_variable").select("gene_idx", "score")
-
-
 # --- analytic Pearson residuals -------------------------------------------------
 
+RESIDUAL_DECIMALS = 12
 TOTALS_PER_BLOCK = 4096
-GENE_TOTALS_PER_BLOCK = 1024
+GENES_PER_BLOCK = 1024
 
 
 def _zero_residual_sums(t_c: DataFrame, t_g: DataFrame, grand: float, theta: float,
                         bound: float) -> DataFrame:
     """(gene_idx, z1, z2): sums of the clipped zero residual and its square.
 
-    Distinct gene totals and distinct cell totals (with their cell counts)
+    Genes with their totals and distinct cell totals (with their cell counts)
     are cut into bounded blocks; every (gene block, total block) pair meets
     in one cogroup that evaluates the residuals as a NumPy outer product.
     Rows are replicated once per block of the other side, never per pair.
@@ -154,12 +147,12 @@ def _zero_residual_sums(t_c: DataFrame, t_g: DataFrame, grand: float, theta: flo
     spark = t_c.sparkSession
     ensure_package(spark)
     hist = (t_c.filter(F.col("t_c") > 0).groupBy("t_c").agg(F.count(F.lit(1)).alias("cnt")))
-    gtot = t_g.select("t_g").distinct()
+    gtot = t_g.select("gene_idx", "t_g")
     n_t = hist.count()
     n_g = gtot.count()
     tb = max(1, math.ceil(n_t / TOTALS_PER_BLOCK))
-    gb = max(1, math.ceil(n_g / GENE_TOTALS_PER_BLOCK))
-    left = (gtot.withColumn("gb", F.pmod(F.xxhash64("t_g"), F.lit(gb)))
+    gb = max(1, math.ceil(n_g / GENES_PER_BLOCK))
+    left = (gtot.withColumn("gb", F.pmod(F.xxhash64("gene_idx"), F.lit(gb)))
             .withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)).cast("array<long>"))))
     right = (hist.withColumn("tb", F.pmod(F.xxhash64("t_c"), F.lit(tb)))
              .withColumn("gb", F.explode(F.sequence(F.lit(0), F.lit(gb - 1)).cast("array<long>"))))
@@ -167,18 +160,17 @@ def _zero_residual_sums(t_c: DataFrame, t_g: DataFrame, grand: float, theta: flo
     def pair(g: pd.DataFrame, h: pd.DataFrame) -> pd.DataFrame:
         tg = g["t_g"].to_numpy(np.float64)
         if len(h) == 0 or len(tg) == 0:
-            return pd.DataFrame({"t_g": tg, "z1": np.zeros(len(tg)), "z2": np.zeros(len(tg))})
+            return pd.DataFrame({"gene_idx": g["gene_idx"], "z1": np.zeros(len(tg)), "z2": np.zeros(len(tg))})
         h = h.sort_values("t_c")
         tc = h["t_c"].to_numpy(np.float64)
         cnt = h["cnt"].to_numpy(np.float64)
         mu = np.outer(tg, tc) / grand
         z0 = np.clip(-mu / np.sqrt(mu + mu * mu / theta), -bound, bound)
-        return pd.DataFrame({"t_g": tg, "z1": z0 @ cnt, "z2": (z0 * z0) @ cnt})
+        return pd.DataFrame({"gene_idx": g["gene_idx"], "z1": z0 @ cnt, "z2": (z0 * z0) @ cnt})
 
-    sums = (left.groupBy("gb", "tb").cogroup(right.groupBy("gb", "tb"))
-            .applyInPandas(pair, "t_g double, z1 double, z2 double")
-            .groupBy("t_g").agg(F.sum("z1").alias("z1"), F.sum("z2").alias("z2")))
-    return t_g.join(sums, "t_g").select("gene_idx", "z1", "z2")
+    return (left.groupBy("gb", "tb").cogroup(right.groupBy("gb", "tb"))
+            .applyInPandas(pair, "gene_idx long, z1 double, z2 double")
+            .groupBy("gene_idx").agg(F.sum("z1").alias("z1"), F.sum("z2").alias("z2")))
 
 
 def _clip(col: F.Column, bound: float) -> F.Column:
@@ -243,11 +235,11 @@ def pearson_residual_variance(counts: DataFrame, genes: DataFrame, n_cells: int,
 def rank_residual_variance(scores: DataFrame, n_top: int) -> DataFrame:
     """Add ``rank`` (1 = highest, ties by smaller gene_idx) and ``selected``.
 
-    Ranking uses the score rounded to 9 decimals: genes with equal counts
-    patterns have equal scores up to summation-order noise (about 1e-14),
-    and rounding lets the gene_idx tie-break decide between them.
+    Genes with equal count patterns have equal scores up to the noise of the
+    summation order (about 1e-14). Ranking rounds only that away, so that the
+    gene_idx tie-break decides between them.
     """
-    key = F.round("residual_variance", SCORE_DECIMALS).alias("_key")
+    key = F.round("residual_variance", RESIDUAL_DECIMALS).alias("_key")
     ranked = add_positions(scores.withColumn("_key", key), [F.desc("_key"), F.asc("gene_idx")],
                            name="_pos")
     return (ranked.withColumn("rank", F.col("_pos") + 1)
@@ -260,20 +252,13 @@ def pearson_residual_stats(counts: DataFrame, genes: DataFrame, n_cells: int,
     _check_n_top(genes, n_top)
     ranked = rank_residual_variance(
         pearson_residual_variance(counts, genes, n_cells, theta), n_top)
-    return (ranked.join(broadcast_if_small(genes.select("gene_idx", "gene_id")), "gene_idx")
+    return (ranked.join(genes.select("gene_idx", "gene_id"), "gene_idx")
             .select("gene_idx", "gene_id", "residual_variance", "rank", "selected"))
 
 
-def select_pearson(counts: DataFrame, genes: DataFrame, n_cells: int,
-                   n_top: int = 2000, theta: float = 100.0) -> DataFrame:
-    """Gene keys chosen by residual variance: (gene_idx, residual_variance)."""
-    stats = pearson_residual_stats(counts, genes, n_cells, n_top, theta)
-    return stats.filter("selected").select("gene_idx", "residual_variance")
-
-
 def subset_genes(entries: DataFrame, selected: DataFrame) -> DataFrame:
     """Keep the entries of the selected genes; values are not renormalised."""
-    keys = broadcast_if_small(selected.select("gene_idx").distinct())
+    keys = selected.select("gene_idx").distinct()
     return entries.join(keys, "gene_idx", "left_semi")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkcell.functions.joins import broadcast_if_small
 
 RAW_COLUMNS = ["cell_idx", "gene_idx", "value", "layer", "sample_id",
                "sequenced_at", "loaded_at"]
@@ -19,8 +18,7 @@ RAW_COLUMNS = ["cell_idx", "gene_idx", "value", "layer", "sample_id",
 
 def _with_membership(raw: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     cell_keys = cells.select("cell_idx").distinct().withColumn("_cell_ok", F.lit(True))
-    gene_keys = broadcast_if_small(
-        genes.select("gene_idx").distinct().withColumn("_gene_ok", F.lit(True)))
+    gene_keys = genes.select("gene_idx").distinct().withColumn("_gene_ok", F.lit(True))
     return (raw.join(gene_keys, "gene_idx", "left")
             .join(cell_keys, "cell_idx", "left"))
 
@@ -53,7 +51,7 @@ def quarantine_counts(raw: DataFrame, cells: DataFrame, genes: DataFrame) -> Dat
 def valid_counts(raw: DataFrame, cells: DataFrame, genes: DataFrame) -> DataFrame:
     """Rows with a non-null, non-negative value and known cell and gene keys."""
     cell_keys = cells.select("cell_idx")
-    gene_keys = broadcast_if_small(genes.select("gene_idx"))
+    gene_keys = genes.select("gene_idx")
     return (raw.filter(F.col("value").isNotNull() & (F.col("value") >= 0))
             .join(gene_keys, "gene_idx", "left_semi")
             .join(cell_keys, "cell_idx", "left_semi"))
@@ -121,7 +119,7 @@ def read_count_matrix(raw: DataFrame, cells: DataFrame, genes: DataFrame,
     axis tables.
     """
     entries = count_entries(raw, cells, genes, layer)
-    gene_ids = broadcast_if_small(genes.select("gene_idx", "gene_id"))
+    gene_ids = genes.select("gene_idx", "gene_id")
     return (entries.join(cells.select("cell_idx", "cell_id"), "cell_idx")
             .join(gene_ids, "gene_idx")
             .select("cell_idx", "cell_id", "gene_idx", "gene_id", "value"))

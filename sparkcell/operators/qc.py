@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkcell.functions.joins import broadcast_if_small
 
 LATE_SECONDS = 7 * 24 * 3600
 
 
-def cell_qc_metrics(counts: DataFrame, unspliced: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per cell: total count, detected genes and unspliced total (0 when absent)."""
-    c = counts.groupBy("cell_idx").agg(F.sum("value").alias("total_counts"),
-                                       F.count(F.lit(1)).alias("n_genes"))
-    u = unspliced.groupBy("cell_idx").agg(F.sum("value").alias("unspliced_total"))
-    return (cells.select("cell_idx", "sample_id").join(c, "cell_idx", "left")
-            .join(u, "cell_idx", "left")
+def cell_qc_metrics(entries: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per cell: total count, detected genes and unspliced total (0 when absent).
+
+    ``entries`` (cell_idx, gene_idx, layer, value) hold both layers, so one
+    aggregation gives all three.
+    """
+    counts = F.col("layer") == "counts"
+    per_cell = entries.groupBy("cell_idx").agg(
+        F.sum(F.when(counts, F.col("value"))).alias("total_counts"), F.count_if(counts).alias("n_genes"),
+        F.sum(F.when(F.col("layer") == "unspliced", F.col("value"))).alias("unspliced_total"))
+    return (cells.select("cell_idx", "sample_id").join(per_cell, "cell_idx", "left")
             .select("cell_idx", "sample_id",
                     F.coalesce(F.col("total_counts"), F.lit(0.0)).alias("total_counts"),
                     F.coalesce(F.col("n_genes"), F.lit(0)).cast("long").alias("n_genes"),
@@ -27,7 +30,7 @@ def gene_detection_stats(counts: DataFrame, genes: DataFrame, n_cells: int) -> D
     """Per gene: cells with an entry, total count and mean over all ``n_cells``."""
     g = counts.groupBy("gene_idx").agg(F.count(F.lit(1)).alias("n_cells"),
                                        F.sum("value").alias("total"))
-    return (broadcast_if_small(genes.select("gene_idx", "gene_id"))
+    return (genes.select("gene_idx", "gene_id")
             .join(g, "gene_idx", "left")
             .select("gene_idx", "gene_id",
                     F.coalesce(F.col("n_cells"), F.lit(0)).cast("long").alias("n_cells"),

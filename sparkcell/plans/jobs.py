@@ -40,13 +40,13 @@ from sparkcell.plans.chain import ChainParams, run_chain
 from sparkcell.session import scratch_path, work_dir
 from sparkcell.sources.csc import (csc_blocks_to_entries, matrix_to_csc_blocks, read_csc,
                                    write_csc)
-from sparkcell.sources.fs import exists
+from sparkcell.sources.fs import exists, fingerprint
 from sparkcell.sources.graph_io import read_graph, write_graph
 from sparkcell.sources.tables import Tables
 from sparkcell.sources.tsv import read_vectors_tsv, write_vectors_tsv
 from sparkcell.streaming.arrivals import hourly_arrivals, stream_arrival_partials
-from sparkcell.streaming.ingest import (current_counts, quarantined_rows, running_cell_totals,
-                                        running_gene_moments, stream_count_changes)
+from sparkcell.streaming.ingest import (current_counts, daily_changes, running_cell_totals,
+                                        running_gene_moments, stream_counts)
 from sparkcell.streaming.pca_checks import stream_pca_violations, streamed_violations
 
 K = 15
@@ -55,15 +55,18 @@ N_COMPONENTS = 50
 SEED = 0
 # Bumped whenever a stream state, sink or stage layout changes: a checkpoint only
 # resumes the query that wrote it, and a run folder only the chain that wrote it.
-RUN_LAYOUT = 3
+RUN_LAYOUT = 4
+CHAIN_TABLES = ["umi_counts", "cell_barcodes", "gene_annotations", "cell_lists"]
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def _run_key(base: str, *parts) -> str:
-    text = "|".join([base.rstrip("/")] + [str(p) for p in parts])
+def _run_key(spark: SparkSession, base: str, tables: list[str], *parts) -> str:
+    """Names a run by its folder, its input files as they are now, and its parameters."""
+    t = _t(spark, base)
+    text = "|".join([base.rstrip("/"), *(fingerprint(spark, t.path(name)) for name in tables), *map(str, parts)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -113,12 +116,11 @@ def sparse_cell_vectors(spark: SparkSession, base: str) -> DataFrame:
 def cell_qc(spark: SparkSession, base: str) -> DataFrame:
     """Per-cell totals, detected genes and unspliced totals."""
     t = _t(spark, base)
-    require_layer(t.umi_counts, "counts")
-    both = layered_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations,
-                           ["counts", "unspliced"])
-    counts = both.filter(F.col("layer") == "counts").drop("layer")
-    unspliced = both.filter(F.col("layer") == "unspliced").drop("layer")
-    return cell_qc_metrics(counts, unspliced, t.cell_barcodes)
+    layers = ["counts", "unspliced"]
+    for layer in layers:
+        require_layer(t.umi_counts, layer)
+    return cell_qc_metrics(layered_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations, layers),
+                           t.cell_barcodes)
 
 
 def gene_detection(spark: SparkSession, base: str) -> DataFrame:
@@ -166,23 +168,27 @@ def scaled_counts(spark: SparkSession, base: str) -> DataFrame:
     return normalize_total(entries, 1e4)
 
 
-def _normalized(spark: SparkSession, base: str, out_dir: str | None = None):
+def _normalized(spark: SparkSession, base: str, out_dir: str | None = None, layer: str = "counts"):
     t = _t(spark, base)
     return stages.normalize_job(t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists,
-                                out_dir=out_dir)
+                                layer=layer, out_dir=out_dir)
 
 
-def normalized_matrix(spark: SparkSession, base: str) -> DataFrame:
+def normalized_matrix(spark: SparkSession, base: str, layer: str = "counts") -> DataFrame:
     """Stage job: listed cells scaled to 10,000 and log1p-transformed (written)."""
     out = scratch_path(spark, "normalize")
-    res = _normalized(spark, base, out)
-    del res
+    _normalized(spark, base, out, layer)
     m = spark.read.parquet(f"{out}/normalized/entries")
     cells = spark.read.parquet(f"{out}/normalized/cells")
     return (m.join(cells.select("cell_pos", "cell_idx"), "cell_idx")
             .select("cell_pos", "cell_idx", "gene_idx", "value"))
 
 
+def normalized_unspliced(spark: SparkSession, base: str) -> DataFrame:
+    """Stage job: the unspliced layer normalised by itself (written)."""
+    return normalized_matrix(spark, base, "unspliced")
+
+
 def dispersion_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per-gene binned-dispersion statistics of the normalised matrix."""
     res = _normalized(spark, base)
@@ -349,7 +355,7 @@ def vector_neighbor_graph(spark: SparkSession, base: str) -> DataFrame:
     pts = cut_lineage(dense_points(_t(spark, base).embeddings))
     n = pts.count()
     nn = cut_lineage(knn_exact(pts, K, n_points=n))
-    return neighbor_graph(nn, connectivities_umap(nn, effective_k(K, n)))
+    return neighbor_graph(nn, connectivities_umap(nn, effective_k(K, n)), keep_all=True)
 
 
 def graph_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -491,7 +497,7 @@ def resumed_chain_clusters(spark: SparkSession, base: str) -> DataFrame:
     """The chain in a run folder named by its inputs, reusing stages completed earlier."""
     t = _t(spark, base)
     run_dir = (f"{work_dir(spark).rstrip('/')}/chain-"
-               f"{_run_key(base, ChainParams(), RUN_LAYOUT)}")
+               f"{_run_key(spark, base, CHAIN_TABLES, ChainParams(), RUN_LAYOUT)}")
     res = run_chain(spark, t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists,
                     run_dir)
     return res.clusters.select("cell_idx", "cell_id", "cluster")
@@ -563,16 +569,15 @@ def pca_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 # --- streams ----------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
-    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(base, RUN_LAYOUT)}"
+def _stream_dirs(spark: SparkSession, base: str, name: str, tables: list[str]) -> tuple[str, str]:
+    root = f"{work_dir(spark).rstrip('/')}/stream-{name}-{_run_key(spark, base, tables, RUN_LAYOUT)}"
     return f"{root}/sink", f"{root}/checkpoint"
 
 
 def _run_count_stream(spark: SparkSession, base: str) -> str:
     t = _t(spark, base)
-    sink, ckpt = _stream_dirs(spark, base, "counts")
-    stream_count_changes(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
-                         sink, ckpt)
+    sink, ckpt = _stream_dirs(spark, base, "counts", CHAIN_TABLES[:3])
+    stream_counts(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations, sink, ckpt)
     return sink
 
 
@@ -582,24 +587,24 @@ def streamed_current_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streamed_cell_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Per-cell totals kept current by the upsert stream's change deltas."""
+    """Per-cell totals of the counts that the stream has settled."""
     return running_cell_totals(spark, _run_count_stream(spark, base))
 
 
 def streamed_gene_moments(spark: SparkSession, base: str) -> DataFrame:
-    """Per-gene sums and sums of squares kept current by the change deltas."""
+    """Per-gene sums and sums of squares of the counts that the stream has settled."""
     return running_gene_moments(spark, _run_count_stream(spark, base))
 
 
-def streamed_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined rows written by the upsert stream's side table."""
-    return quarantined_rows(spark, _run_count_stream(spark, base))
+def streamed_daily_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each day's delivery added, corrected, repeated or got rejected, from a stream."""
+    return daily_changes(spark, _run_count_stream(spark, base))
 
 
 def streamed_hourly_arrivals(spark: SparkSession, base: str) -> DataFrame:
     """Rows, cells and value sums per library and arrival hour, from a stream."""
     t = _t(spark, base)
-    sink, ckpt = _stream_dirs(spark, base, "arrivals")
+    sink, ckpt = _stream_dirs(spark, base, "arrivals", ["umi_counts"])
     stream_arrival_partials(spark, t.path("umi_counts"), sink, ckpt)
     return hourly_arrivals(spark, sink)
 
@@ -607,7 +612,7 @@ def streamed_hourly_arrivals(spark: SparkSession, base: str) -> DataFrame:
 def streamed_pca_violations(spark: SparkSession, base: str) -> DataFrame:
     """PCA violations emitted as submissions stream in."""
     t = _t(spark, base)
-    sink, ckpt = _stream_dirs(spark, base, "pca")
+    sink, ckpt = _stream_dirs(spark, base, "pca", ["pca_submissions", "pca_submission_rows"])
     stream_pca_violations(spark, t.path("pca_submissions"), t.pca_submission_rows, sink, ckpt)
     if not exists(spark, f"{sink}/violations"):
         return spark.createDataFrame([], "result_id string, rule string, subject string")

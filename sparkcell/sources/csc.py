@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcell.functions.joins import broadcast_if_small
 from sparkcell.session import ensure_package
 
 BLOCK_SIZE = 1024
@@ -32,7 +31,7 @@ def matrix_to_csc_blocks(entries: DataFrame, cell_axis: DataFrame, gene_axis: Da
     n_cells_total = cell_axis.count()
     n_genes = gene_axis.count()
     cpos = cell_axis.select(F.col("idx").alias("cell_idx"), F.col("pos").alias("cpos"))
-    gpos = broadcast_if_small(gene_axis.select(F.col("idx").alias("gene_idx"),
+    gpos = (gene_axis.select(F.col("idx").alias("gene_idx"),
                                                F.col("pos").alias("gpos")))
     keyed = (entries.join(cpos, "cell_idx").join(gpos, "gene_idx")
              .select(F.floor(F.col("cpos") / block_size).cast("long").alias("block"),
@@ -104,7 +103,7 @@ def csc_blocks_to_entries(blocks: DataFrame, cell_axis: DataFrame,
         raise ValueError("compressed blocks hold positions outside the matrix shape")
     cells = cell_axis.select(F.col("pos").alias("cpos"), F.col("idx").alias("cell_idx"),
                              F.col("id").alias("cell_id"))
-    genes = broadcast_if_small(gene_axis.select(F.col("pos").alias("gpos"),
+    genes = (gene_axis.select(F.col("pos").alias("gpos"),
                                                 F.col("idx").alias("gene_idx"),
                                                 F.col("id").alias("gene_id")))
     return (pos.join(cells, "cpos").join(genes, "gpos")

@@ -29,22 +29,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
     """Record that every table below ``folder`` is fully written."""
     write_text(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}", note)
@@ -57,3 +41,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``; any change to the table changes it."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return f"{path} absent"
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))

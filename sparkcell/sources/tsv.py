@@ -1,10 +1,10 @@
 """Tab-separated text for embeddings, loadings and cluster tables.
 
 Written text has one header line per part file, then one line per row. The
-reader takes text lines directly: it skips every header (any line whose
-fields after the first are not all numbers, which also covers a header one
-field short), keeps the first field as the id string exactly as written and
-parses the rest as doubles.
+reader takes text lines directly: it skips every header (a line without any
+number after the first field, which also covers a header one field short), keeps
+the first field as the id string exactly as written and parses the rest as
+doubles. A line with some numbers and some other fields is an error.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Ids keep their white space, and an empty one stays empty.
+EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+
+
 def write_vectors_tsv(df: DataFrame, path: str, id_col: str, vec_col: str, width: int,
                       id_name: str | None = None, prefix: str = "dim_") -> None:
     """Write (id, vector) rows as id, prefix1 .. prefixW with a header.
@@ -24,7 +28,7 @@ def write_vectors_tsv(df: DataFrame, path: str, id_col: str, vec_col: str, width
     cols += [F.col(vec_col)[i].alias(f"{prefix}{i + 1}") for i in range(width)]
     (df.select(*cols).write.mode("overwrite")
      .option("sep", "\t").option("header", True).option("quote", "\u0000")
-     .csv(path))
+     .options(**EXACT).csv(path))
 
 
 def read_vectors_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,15 +38,12 @@ def read_vectors_tsv(spark: SparkSession, path: str) -> DataFrame:
     parsed = F.transform(rest, lambda x: x.try_cast("double"))
     lines = spark.read.text(path).select(fields.getItem(0).alias("cell_id"),
                                          rest.alias("_raw"), parsed.alias("vector"))
-    numeric = F.forall(F.arrays_zip("_raw", "vector"),
-                       lambda z: z["vector"].isNotNull() | (F.lower(z["_raw"]) == "nan"))
-    return lines.filter((F.size("_raw") > 0) & numeric).select("cell_id", "vector")
+    bad = F.raise_error(F.concat(F.lit("a field is not a number in the line of "), F.col("cell_id")))
+    whole = F.when(F.forall("vector", lambda x: x.isNotNull()), F.col("vector")).otherwise(bad)
+    return (lines.filter(F.exists("vector", lambda x: x.isNotNull()))
+            .select("cell_id", whole.cast("array<double>").alias("vector")))
 
 
 def write_table_tsv(df: DataFrame, path: str) -> None:
     """Write a flat table as tab-separated text with a header."""
-    (df.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path))
-
-
-def read_table_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.option("sep", "\t").option("header", True).schema(schema).csv(path)
+    (df.write.mode("overwrite").option("sep", "\t").option("header", True).options(**EXACT).csv(path))

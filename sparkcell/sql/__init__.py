@@ -120,8 +120,8 @@ z AS (
   FROM dense, tt, nn),
 s AS (SELECT gene_idx, var_pop(z) AS residual_variance FROM z GROUP BY 1)
 SELECT s.gene_idx, g.gene_id, s.residual_variance,
-       row_number() OVER (ORDER BY round(s.residual_variance, 9) DESC, s.gene_idx) AS rank,
-       row_number() OVER (ORDER BY round(s.residual_variance, 9) DESC, s.gene_idx) <= {n_top}
+       row_number() OVER (ORDER BY round(s.residual_variance, 12) DESC, s.gene_idx) AS rank,
+       row_number() OVER (ORDER BY round(s.residual_variance, 12) DESC, s.gene_idx) <= {n_top}
          AS selected
 FROM s JOIN gene_annotations g USING (gene_idx)
 """
@@ -348,6 +348,30 @@ SELECT gene_idx, count(*) AS n_cells, sum(value) AS sum_value, sum(value * value
 FROM ({_MERGED_COUNTS_LAYER}) c WHERE value > 0 GROUP BY 1
 """
 
+# Per UTC day of loading: each entry counts once, by the day's latest valid row.
+DAILY_CHANGES = """
+WITH tagged AS (
+  SELECT u.*, CAST(u.loaded_at AS DATE) AS delivery_day,
+         coalesce(u.value >= 0 AND u.cell_idx IN (SELECT cell_idx FROM cell_barcodes)
+                  AND u.gene_idx IN (SELECT gene_idx FROM gene_annotations), false) AS ok
+  FROM umi_counts u
+), winners AS (
+  SELECT delivery_day, cell_idx, gene_idx, layer, arg_max(value, (loaded_at, value)) AS value
+  FROM tagged WHERE ok GROUP BY ALL
+), seen AS (
+  SELECT *, lag(value) OVER (PARTITION BY cell_idx, gene_idx, layer ORDER BY delivery_day) AS before FROM winners
+), entries AS (
+  SELECT delivery_day, count(*) FILTER (before IS NULL) AS n_new, count(*) FILTER (before != value) AS n_changed,
+         count(*) FILTER (before = value) AS n_same,
+         count(DISTINCT cell_idx) FILTER (before IS NULL OR before != value) AS n_cells
+  FROM seen GROUP BY 1
+)
+SELECT delivery_day, count(*) AS n_rows, count(*) FILTER (NOT ok) AS n_rejected,
+       coalesce(any_value(n_new), 0) AS n_new, coalesce(any_value(n_changed), 0) AS n_changed,
+       coalesce(any_value(n_same), 0) AS n_same, coalesce(any_value(n_cells), 0) AS n_cells
+FROM tagged LEFT JOIN entries USING (delivery_day) GROUP BY 1
+"""
+
 HOURLY_ARRIVALS = """
 SELECT sample_id, date_trunc('hour', loaded_at) AS window_start, count(*) AS n_rows,
        count(DISTINCT cell_idx) AS n_cells, sum(value) AS value_sum

@@ -9,19 +9,27 @@ for lateness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcell.streaming.source import parquet_stream
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour(time: str) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(time) / F.lit(HOUR_MICROS)).cast("long") * HOUR_MICROS)
+
+
 def stream_arrival_partials(spark: SparkSession, source_path: str, sink_dir: str,
                             checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     stream = parquet_stream(spark, source_path, max_files_per_trigger)
     base = sink_dir.rstrip("/")
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("sample_id", F.date_trunc("hour", "loaded_at").alias("window_start"),
+        (batch.groupBy("sample_id", utc_hour("loaded_at").alias("window_start"),
                        "cell_idx")
          .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("value").alias("value_sum"))
          .write.mode("overwrite").parquet(f"{base}/partials/batch={batch_id}"))

@@ -1,179 +1,92 @@
-"""Streaming upsert of count deliveries with per-key state.
-
-Rows are read as a stream. Invalid rows go to a quarantine side table. Valid
-rows are grouped by cell in ``applyInPandasWithState``; the state holds the
-current winner of each of the cell's (gene, layer) entries (the greatest
-loaded_at, ties by greatest value). Whenever a batch changes an entry's
-winner, one change row (old value, new value) is emitted. Each
-micro-batch's changes and quarantined rows are written under the batch id,
-overwriting any earlier attempt of the same batch, so a restart from the
-checkpoint neither loses nor repeats rows.
-
-From the change log:
-* the current table is the newest change per key;
-* per-cell totals and per-gene moments are sums of the changes' deltas, so
-  a correction replaces the old value instead of adding to it and copies
-  add nothing.
-A cell's state is bounded by the gene axis, so no group grows with the data.
+"""Streaming ingest of count deliveries, restartable and independent of arrival order.
+
+Each micro-batch leaves three small tables under its batch id, overwriting those of an
+earlier attempt: the batch's winner per entry and UTC day of loading, its rejected rows,
+and its row counts per day. A winner is the row with the greatest ``loaded_at``, ties by
+the greatest value, so winners of winners are the winners of the whole stream. The
+current count table, running totals and the daily change report all follow from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkcell.operators.ingest import RAW_COLUMNS, latest_per_key, tag_counts
 from sparkcell.streaming.source import parquet_stream
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from sparkcell.functions.joins import broadcast_if_small
-from sparkcell.operators.ingest import RAW_COLUMNS, latest_per_key
-from sparkcell.session import ensure_package
-from sparkcell.sources.fs import exists
-
-CHANGE_SCHEMA = ("cell_idx long, gene_idx long, layer string, old_value double, "
-                 "new_value double, sample_id string, loaded_at timestamp")
-STATE_SCHEMA = ("genes array<long>, layers array<string>, loaded_us array<long>, "
-                "vals array<double>, samples array<string>")
-
-
-def _winner_changes(key, batches: Iterator[pd.DataFrame], state):
-    """Per cell: update the winner of each (gene, layer) and emit the changed ones.
-
-    The state of a cell holds one winner per (gene, layer) entry it has, so it
-    is bounded by the gene axis; grouping by cell keeps the number of Python
-    calls per micro-batch at the number of cells touched.
-    """
-    (cell_idx,) = key
-    current: dict = {}
-    if state.exists:
-        genes, layers, loaded, vals, samples = state.get
-        for g, lay, lu, v, smp in zip(genes, layers, loaded, vals, samples):
-            current[(int(g), lay)] = (int(lu), float(v), smp)
-    before = dict(current)
-    for pdf in batches:
-        us = (pd.to_datetime(pdf["loaded_at"], utc=True).astype("int64") // 1000).to_numpy()
-        for g, lay, lu, v, smp in zip(pdf["gene_idx"].to_numpy(), pdf["layer"].to_numpy(), us,
-                                      pdf["value"].to_numpy(), pdf["sample_id"].to_numpy()):
-            k = (int(g), lay)
-            cand = (int(lu), float(v), smp)
-            if k not in current or cand > current[k]:
-                current[k] = cand
-    changed = [k for k, win in current.items() if before.get(k) != win]
-    if not changed:
-        return
-    keys = sorted(current)
-    state.update(([k[0] for k in keys], [k[1] for k in keys],
-                  [current[k][0] for k in keys], [current[k][1] for k in keys],
-                  [current[k][2] for k in keys]))
-    changed.sort()
-    yield pd.DataFrame({
-        "cell_idx": [cell_idx] * len(changed),
-        "gene_idx": [k[0] for k in changed],
-        "layer": [k[1] for k in changed],
-        "old_value": [before[k][1] if k in before else None for k in changed],
-        "new_value": [current[k][1] for k in changed],
-        "sample_id": [current[k][2] for k in changed],
-        "loaded_at": [pd.Timestamp(current[k][0] * 1000, tz="UTC") for k in changed],
-    })
-
-
-def stream_count_changes(spark: SparkSession, source_path: str, cells: DataFrame,
-                         genes: DataFrame, sink_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1) -> None:
-    """Run the upsert stream over everything available, then stop.
-
-    Writes ``sink_dir/changes/batch=N`` and ``sink_dir/quarantine/batch=N``.
-    Restarting with the same checkpoint resumes after the last committed
-    batch.
-    """
-    ensure_package(spark)
-    stream = parquet_stream(spark, source_path, max_files_per_trigger)
-    cell_keys = cells.select("cell_idx").distinct().withColumn("_cell_ok", F.lit(True))
-    gene_keys = broadcast_if_small(
-        genes.select("gene_idx").distinct().withColumn("_gene_ok", F.lit(True)))
-    tagged = (stream.select(*RAW_COLUMNS)
-              .join(gene_keys, "gene_idx", "left").join(cell_keys, "cell_idx", "left")
-              .withColumn("reason",
-                          F.when(F.col("value").isNull(), F.lit("null_value"))
-                          .when(F.col("value") < 0, F.lit("negative_value"))
-                          .when(F.col("_cell_ok").isNull(), F.lit("unknown_cell"))
-                          .when(F.col("_gene_ok").isNull(), F.lit("unknown_gene")))
-              .drop("_cell_ok", "_gene_ok"))
-    base = sink_dir.rstrip("/")
-
-    def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
-         .write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}"))
 
-    q1 = (tagged.writeStream.foreachBatch(write_quarantine)
-          .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/quarantine")
-          .trigger(availableNow=True).start())
+ENTRY = ["cell_idx", "gene_idx", "layer"]
+DAY_MICROS = 86_400_000_000
 
-    changes = (tagged.filter(F.col("reason").isNull())
-               .select("cell_idx", "gene_idx", "layer", "value", "sample_id", "loaded_at")
-               .groupBy("cell_idx")
-               .applyInPandasWithState(_winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(DAY_MICROS)).cast("int"))
 
-    q2 = (changes.writeStream.foreachBatch(write_changes).outputMode("append")
-          .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/changes")
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
 
+def stream_counts(spark: SparkSession, source_path: str, cells: DataFrame, genes: DataFrame, sink_dir: str,
+                  checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Take in everything that is available, then stop; a restart goes on after the last whole batch."""
+    base = sink_dir.rstrip("/")
 
-def _changes(spark: SparkSession, sink_dir: str) -> DataFrame:
-    path = f"{sink_dir.rstrip('/')}/changes"
-    if not exists(spark, path):
-        return spark.createDataFrame([], CHANGE_SCHEMA + ", batch int")
-    return spark.read.parquet(path)
-
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = tag_counts(batch, cells, genes).withColumn("day", utc_day("loaded_at"))
+        tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables = {
+                "winners": latest_per_key(tagged.filter("reason IS NULL"), [*ENTRY, "day"]),
+                "quarantine": tagged.filter("reason IS NOT NULL").select(*RAW_COLUMNS, "reason"),
+                "days": tagged.groupBy("day").agg(F.count(F.lit(1)).alias("n_rows"), F.count("reason").alias("n_rejected")),
+            }
+            for name, table in tables.items():
+                table.write.mode("overwrite").parquet(f"{base}/{name}/batch={batch_id}")
+        finally:
+            tagged.unpersist()
 
-def current_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current count table: newest change per (cell, gene, layer)."""
-    ch = _changes(spark, sink_dir).select(
-        "cell_idx", "gene_idx", "layer", F.col("new_value").alias("value"), "sample_id",
-        "loaded_at")
-    return latest_per_key(ch).select("cell_idx", "gene_idx", "layer", "value", "sample_id",
-                                     "loaded_at")
+    query = (parquet_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(write)
+             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def quarantined_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
-    path = f"{sink_dir.rstrip('/')}/quarantine"
-    return spark.read.parquet(path).drop("batch")
+def _table(spark: SparkSession, sink_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sink_dir.rstrip('/')}/{name}")
 
 
-def _positive(col: str) -> F.Column:
-    return F.when(F.col(col).isNotNull() & (F.col(col) > 0), F.col(col)).otherwise(F.lit(0.0))
+def current_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current count table: the latest valid row of each entry."""
+    return (latest_per_key(_table(spark, sink_dir, "winners"))
+            .select(*ENTRY, "value", "sample_id", "loaded_at"))
 
 
-def _present(col: str) -> F.Column:
-    return F.when(F.col(col).isNotNull() & (F.col(col) > 0), F.lit(1)).otherwise(F.lit(0))
+def _current_layer(spark: SparkSession, sink_dir: str, layer: str) -> DataFrame:
+    return current_counts(spark, sink_dir).filter((F.col("layer") == layer) & (F.col("value") > 0))
 
 
 def running_cell_totals(spark: SparkSession, sink_dir: str, layer: str = "counts") -> DataFrame:
-    """(cell_idx, total_counts, n_genes) from the change deltas of one layer."""
-    ch = _changes(spark, sink_dir).filter(F.col("layer") == layer)
-    per = (ch.groupBy("cell_idx")
-           .agg(F.sum(_positive("new_value") - _positive("old_value")).alias("total_counts"),
-                F.sum(_present("new_value") - _present("old_value")).alias("n_genes")))
-    return (per.filter(F.col("n_genes") > 0)
-            .select("cell_idx", "total_counts", F.col("n_genes").cast("long")))
+    """(cell_idx, total_counts, n_genes) of the current entries of one layer."""
+    return (_current_layer(spark, sink_dir, layer).groupBy("cell_idx")
+            .agg(F.sum("value").alias("total_counts"), F.count(F.lit(1)).alias("n_genes")))
 
 
 def running_gene_moments(spark: SparkSession, sink_dir: str, layer: str = "counts") -> DataFrame:
-    """(gene_idx, n_cells, sum_value, sum_sq) from the change deltas of one layer."""
-    ch = _changes(spark, sink_dir).filter(F.col("layer") == layer)
-    new, old = _positive("new_value"), _positive("old_value")
-    per = (ch.groupBy("gene_idx")
-           .agg(F.sum(_present("new_value") - _present("old_value")).alias("n_cells"),
-                F.sum(new - old).alias("sum_value"),
-                F.sum(new * new - old * old).alias("sum_sq")))
-    return (per.filter(F.col("n_cells") > 0)
-            .select("gene_idx", F.col("n_cells").cast("long"), "sum_value", "sum_sq"))
+    """(gene_idx, n_cells, sum_value, sum_sq) of the current entries of one layer."""
+    return (_current_layer(spark, sink_dir, layer).groupBy("gene_idx")
+            .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("value").alias("sum_value"),
+                 F.sum(F.col("value") * F.col("value")).alias("sum_sq")))
+
+
+def daily_changes(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Per UTC day of loading: rows, rejected rows, and the entries that the day added, changed or repeated."""
+    winners = latest_per_key(_table(spark, sink_dir, "winners"), [*ENTRY, "day"])
+    # An entry has at most one winner a day, so its window is bounded by the days.
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*ENTRY).orderBy("day"))
+    seen = winners.withColumn("before", before)
+    new, changed = F.col("before").isNull(), F.col("before.value") != F.col("value")
+    entries = seen.groupBy("day").agg(
+        F.count_if(new).alias("n_new"), F.count_if(changed).alias("n_changed"), F.count_if(~new & ~changed).alias("n_same"),
+        F.count_distinct(F.when(new | changed, F.col("cell_idx"))).alias("n_cells"))
+    days = _table(spark, sink_dir, "days").groupBy("day").agg(F.sum("n_rows").alias("n_rows"),
+                                                             F.sum("n_rejected").alias("n_rejected"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_new", "n_changed", "n_same", "n_cells")]
+    return days.join(entries, "day", "left").select(F.col("day").alias("delivery_day"), "n_rows", "n_rejected", *counts)

@@ -7,7 +7,7 @@ from sparkcell.plans.chain import ChainParams, run_chain
 from sparkcell.session import scratch_path
 from sparkcell.sources.fs import is_complete
 from sparkcell.sources.tables import Tables
-from sparkcell.streaming.ingest import current_counts, stream_count_changes
+from sparkcell.streaming.ingest import current_counts, stream_counts
 
 
 def _labels(df):
@@ -41,10 +41,10 @@ def test_ingest_stream_restart_changes_nothing(spark, odd):
     t = Tables(spark, odd)
     root = scratch_path(spark, "stream-test")
     sink, ckpt = f"{root}/sink", f"{root}/ckpt"
-    stream_count_changes(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
+    stream_counts(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
                          sink, ckpt)
     first = sorted(current_counts(spark, sink).collect())
-    stream_count_changes(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
+    stream_counts(spark, t.path("umi_counts"), t.cell_barcodes, t.gene_annotations,
                          sink, ckpt)
     assert sorted(current_counts(spark, sink).collect()) == first
 
@@ -70,7 +70,7 @@ def test_stream_over_many_deliveries_in_reverse_order_equals_merge(spark, odd, t
         pq.write_table(pa.Table.from_pandas(part, preserve_index=False),
                        str(folder / f"delivery-{k:03d}.parquet"), coerce_timestamps="us")
     root = scratch_path(spark, "stream-many")
-    stream_count_changes(spark, str(folder), t.cell_barcodes, t.gene_annotations,
+    stream_counts(spark, str(folder), t.cell_barcodes, t.gene_annotations,
                          f"{root}/sink", f"{root}/ckpt")
     got = sorted(tuple(r) for r in current_counts(spark, f"{root}/sink").collect())
     want = sorted(tuple(r) for r in merge_counts(t.umi_counts, t.cell_barcodes,

@@ -140,3 +140,19 @@ def test_graph_checks_flag_each_rule(spark):
     assert ("self_edge", 2, 2) in got
     assert ("out_of_range", 3, 4) in got
     assert ("degree", 4, None) in got
+
+
+def test_gauss_graph_of_coincident_points_has_only_positive_weights(spark):
+    from sparkcell.operators.connectivities import connectivities_gauss, neighbor_graph
+    from sparkcell.operators.neighbors import knn_exact
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(40, 3))
+    points[:10] = points[0]
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    knn = knn_exact(df, 15)
+    weights = connectivities_gauss(knn)
+    graph = neighbor_graph(knn, weights).toPandas()
+    assert len(graph) == weights.count()
+    assert ((graph.weight > 0) & (graph.weight <= 1)).all()
+    everything = neighbor_graph(knn, weights, keep_all=True).toPandas()
+    assert len(everything) > len(graph) and everything.weight.notna().all()

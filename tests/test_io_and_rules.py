@@ -112,6 +112,46 @@ def test_tsv_round_trip_bits_and_short_header(spark):
     assert math.copysign(1.0, got["007"][1]) == -1.0
 
 
+def test_tsv_keeps_ids_exactly_and_rejects_bad_lines(spark):
+    rows = [(" padded ", [1.0, float("nan")]), ("", [2.0, 3.0]), ("\u00a0x", [4.0, 5.0])]
+    path = scratch_path(spark, "tsv-exact")
+    write_vectors_tsv(spark.createDataFrame(rows, "cell_id string, v array<double>"), path, "cell_id", "v", 2)
+    got = {r.cell_id: str(r.vector) for r in read_vectors_tsv(spark, path).collect()}
+    assert got == {i: str(v) for i, v in rows}
+    write_text(spark, f"{path}/part-bad.csv", "cell_id\tdim_1\tdim_2\nq\t1.5\toops\n")
+    with pytest.raises(Exception, match="not a number"):
+        read_vectors_tsv(spark, path).collect()
+
+
+def test_run_key_follows_the_input_files(spark, tmp_path):
+    from sparkcell.plans.jobs import _run_key
+    spark.range(3).write.parquet(str(tmp_path / "umi_counts.parquet"))
+    first = _run_key(spark, str(tmp_path), ["umi_counts"])
+    assert _run_key(spark, str(tmp_path), ["umi_counts"]) == first
+    spark.range(4).write.mode("overwrite").parquet(str(tmp_path / "umi_counts.parquet"))
+    assert _run_key(spark, str(tmp_path), ["umi_counts"]) != first
+
+
+def test_session_time_zone_changes_no_result(spark, odd):
+    from sparkcell.plans import jobs
+
+    def results():
+        arrivals = jobs.streamed_hourly_arrivals(spark, odd).withColumn("window_start", F.unix_micros("window_start"))
+        current = jobs.streamed_current_counts(spark, odd).withColumn("loaded_at", F.unix_micros("loaded_at"))
+        return [sorted(map(str, df.collect())) for df in (arrivals, current, jobs.streamed_daily_changes(spark, odd))]
+
+    layout, zone, found = jobs.RUN_LAYOUT, spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            jobs.RUN_LAYOUT = f"{layout} {name}"
+            found.append(results())
+    finally:
+        jobs.RUN_LAYOUT = layout
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+
+
 def _submission(spark, overrides: dict, emb_rows=None, lod_rows=None):
     base = dict(result_id="r", format_version="1", tool="cellkit", tool_version="1.0",
                 solver="arpack", n_components=2, random_seed=0, variance=[2.0, 1.0],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import duck
@@ -70,6 +72,7 @@ STREAMS = [
     ("stream_cell_totals", jobs.streamed_cell_totals, S.STREAM_CELL_TOTALS, ["cell_idx"]),
     ("stream_gene_moments", jobs.streamed_gene_moments, S.STREAM_GENE_MOMENTS, ["gene_idx"]),
     ("hourly", jobs.streamed_hourly_arrivals, S.HOURLY_ARRIVALS, ["sample_id", "window_start"]),
+    ("daily_changes", jobs.streamed_daily_changes, S.DAILY_CHANGES, ["delivery_day"]),
     ("stream_pca", jobs.streamed_pca_violations, S.PCA_VIOLATIONS,
      ["result_id", "rule", "subject"]),
     ("cell_vectors", jobs.sparse_cell_vectors, S.CELL_VECTORS, ["cell_idx"]),
@@ -96,6 +99,18 @@ def test_streams_and_round_trips_match_sql(spark, odd, name, job, sql, key):
     assert_same_rows(got, want, key)
 
 
+def test_unspliced_layer_is_normalised_by_itself(spark, sf01):
+    got = jobs.normalized_unspliced(spark, sf01).toPandas()
+    entries = jobs.count_matrix(spark, sf01, "unspliced").toPandas()
+    kept = entries[entries.cell_idx.isin(jobs.normalized_matrix(spark, sf01).select("cell_idx").distinct()
+                                         .toPandas().cell_idx)]
+    want = np.log1p(1e4 * kept.value / kept.groupby("cell_idx").value.transform("sum"))
+    want.index = pd.MultiIndex.from_frame(kept[["cell_idx", "gene_idx"]])
+    found = got.set_index(["cell_idx", "gene_idx"]).value
+    assert found.index.is_unique and len(found) >= len(want) > 0
+    np.testing.assert_allclose(found.loc[want.index], want, rtol=1e-9)
+
+
 def test_per_library_selection_matches_dense_sql(spark, sf01):
     got = jobs.per_library_hvg(spark, sf01).toPandas()
     want = duck(sf01).execute(S.HVG_PER_LIBRARY).df()
