@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 
@@ -13,6 +15,8 @@ def normalise_frame(pdf: pd.DataFrame, key: list[str], decimals: int = 6) -> pd.
             out[c] = out[c].round(decimals) + 0.0
         elif pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = pd.to_datetime(out[c], utc=True)
+        elif len(out) and isinstance(out[c].iloc[0], datetime.date):
+            out[c] = pd.to_datetime(out[c], utc=True)
         elif pd.api.types.is_integer_dtype(out[c]) or pd.api.types.is_bool_dtype(out[c]):
             out[c] = out[c].astype("int64")
     return out.sort_values(key).reset_index(drop=True)

@@ -34,7 +34,14 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql, key):
 def test_pearson_scores_and_ranks(spark, sf01):
     got = jobs.residual_variance_stats(spark, sf01).toPandas()
     want = duck(sf01).execute(S.PEARSON_RESIDUAL_VARIANCE).df()
-    assert_same_rows(got, want, ["gene_idx"], decimals=9)
+    assert_same_rows(got.drop(columns="rank"), want.drop(columns="rank"), ["gene_idx"], decimals=9)
+    # Both sum in another order, so only ranks of scores within that noise may be swapped.
+    ranked = got.sort_values("rank").residual_variance.to_numpy()
+    assert sorted(got["rank"]) == list(range(1, len(got) + 1))
+    assert (np.diff(ranked) <= 1e-12).all()
+    both = got.merge(want, on="gene_idx", suffixes=("", "_want"))
+    moved = both[both["rank"] != both["rank_want"]]
+    np.testing.assert_allclose(ranked[moved["rank"] - 1], ranked[moved["rank_want"] - 1], rtol=0, atol=2e-12)
 
 
 MORE = [
