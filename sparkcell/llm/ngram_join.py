@@ -15,7 +15,9 @@ An exact similarity join by prefixes of adaptive length, in four steps:
 3. Texts that post the same shingle are compared with a few of them, the pivots,
    which joins large groups of near copies with few comparisons.
 4. All pairs across the components found so far that share enough posted shingles are
-   verified. Pairs inside a component would add nothing.
+   verified. Pairs inside a component would add nothing. Where very many texts post one
+   shingle, its pairs are not written out: blocks of its texts are multiplied as
+   matrices, and only what joins two components comes back.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ BROADCAST_KEYS = 1_000_000
 # A prefix whose shingles bring this many candidates gets a second level; each doubling one more.
 CHEAP_CANDIDATES = 256
 PIVOTS, PIVOT_ROUNDS = 3, 2
+# A shingle posted by more texts than this is handled in blocks of about so many texts.
+LONG_LIST, BLOCK_TEXTS = 100, 800
 
 
 def _small(keys: DataFrame) -> DataFrame:
@@ -50,13 +55,14 @@ def _small(keys: DataFrame) -> DataFrame:
 def _packed(n_buckets: int) -> Callable:
     """Turns (key, text) rows into one row per block of texts and bucket.
 
-    ``keys`` are the block's texts. ``hashes`` holds 32 bits of each shingle that one
-    text of the block has, ``steps`` which text that is (as differences), and ``common``
-    the shingles that several have. One bucket also gets each text's ``sizes`` and its
-    shingles ``shared`` inside the block.
+    ``hashes`` holds 32 bits of each shingle that one text of the block has, ``steps``
+    which text that is (as differences), and ``common`` the shingles that several have.
+    One bucket also gets the texts' ``keys``, their ``sizes``, and how many of their
+    shingles are ``shared`` inside the block.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (p for batch in batches for p in portions(batch, "text")):
+        part = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(p for batch in batches for p in portions(batch, "text")):
             text, hashes = shingle_sets(block.column("text"))
             order = np.argsort(hashes)
             ordered = hashes[order]
@@ -78,7 +84,8 @@ def _packed(n_buckets: int) -> Callable:
             keys = block.column("key").to_numpy()
             counts = [np.bincount(t, minlength=len(keys)).astype(np.int32).tobytes() for t in (text, text[several])]
             owner = int(keys[0]) % n_buckets
-            rows = [{"bucket": b, "keys": keys.tobytes(), "hashes": lone[at[b]:at[b + 1]].tobytes(),
+            rows = [{"bucket": b, "block": part + number, "texts": len(keys),
+                     "keys": keys.tobytes() if b == owner else b"", "hashes": lone[at[b]:at[b + 1]].tobytes(),
                      "steps": np.diff(lone_text[at[b]:at[b + 1]], prepend=np.uint16(0)).tobytes(),
                      "common": common[common_at[b]:common_at[b + 1]].tobytes(),
                      "sizes": counts[0] if b == owner else b"", "shared": counts[1] if b == owner else b""}
@@ -87,12 +94,12 @@ def _packed(n_buckets: int) -> Callable:
     return pack
 
 
-PACKED = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in
+PACKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("texts", pa.int32()), *((name, pa.binary()) for name in
                                               ("keys", "hashes", "steps", "common", "sizes", "shared"))])
 
 
 def _shared_in_bucket(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(key, size, shared): how many of a text's shingles in this bucket other texts have too."""
+    """Per block: how many of each text's shingles in this bucket other texts have too."""
     blocks = [row for batch in batches for row in batch.itertuples(index=False)]
     hashes = [np.frombuffer(kind, np.uint32) for b in blocks for kind in (b.hashes, b.common)]
     if not blocks:
@@ -107,16 +114,21 @@ def _shared_in_bucket(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]
     at = 0
     for block in blocks:
         n = len(block.hashes) // 4
-        keys = np.frombuffer(block.keys, np.int64)
         text = np.cumsum(np.frombuffer(block.steps, np.uint16), dtype=np.uint16)
-        shared = np.bincount(text[repeated[at:at + n]], minlength=len(keys))
+        shared = np.bincount(text[repeated[at:at + n]], minlength=block.texts).astype(np.int32)
         at += n + len(block.common) // 4
-        if block.sizes:
-            sizes = np.frombuffer(block.sizes, np.int32)
-            yield pd.DataFrame({"key": keys, "size": sizes, "shared": shared + np.frombuffer(block.shared, np.int32)})
-        elif shared.any():
-            has = np.flatnonzero(shared)
-            yield pd.DataFrame({"key": keys[has], "size": 0, "shared": shared[has]})
+        if block.keys:
+            shared += np.frombuffer(block.shared, np.int32)
+        if block.keys or shared.any():
+            yield pd.DataFrame([(block.block, block.keys, block.sizes, shared.tobytes())],
+                               columns=["block", "keys", "sizes", "shared"])
+
+
+def _summed(block: pd.DataFrame) -> pd.DataFrame:
+    """(key, size, shared) of one block's texts from the rows of all buckets."""
+    shared = sum(np.frombuffer(counts, np.int32) for counts in block.shared)
+    keys, sizes = (np.frombuffer(b"".join(block[name]), kind) for name, kind in (("keys", np.int64), ("sizes", np.int32)))
+    return pd.DataFrame({"key": keys, "size": sizes, "shared": shared})
 
 
 def shared_shingles(rows: DataFrame) -> DataFrame:
@@ -125,10 +137,11 @@ def shared_shingles(rows: DataFrame) -> DataFrame:
     ``shared`` is never too low. It may be too high where 32 hash bits agree within a bucket.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = rows.mapInArrow(_packed(n), "bucket int, keys binary, hashes binary, steps binary, common binary, "
-                                         "sizes binary, shared binary")
+    packed = rows.mapInArrow(_packed(n), "bucket int, block long, texts int, keys binary, hashes binary, "
+                                         "steps binary, common binary, sizes binary, shared binary")
     return (packed.repartitionById(n, F.col("bucket")).drop("bucket")
-            .mapInPandas(_shared_in_bucket, "key long, size long, shared long")
+            .mapInPandas(_shared_in_bucket, "block long, keys binary, sizes binary, shared binary")
+            .groupBy("block").applyInPandas(_summed, "key long, size long, shared long")
             .groupBy("key").agg(F.max("size").alias("size"), F.sum("shared").alias("shared")))
 
 
@@ -177,10 +190,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(posted: DataFrame, components: DataFrame) -> DataFrame:
-    """Postings with their node's component, without shingles that a single component posts."""
+    """Postings with their node's component and their shingle's number of texts.
+
+    Shingles that a single component posts are left out.
+    """
     placed = posted.join(components, "node")
-    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("shingle"))
+    mixed = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count(F.lit(1)).alias("texts"))
+             .filter("low < high").select("shingle", "texts"))
     return placed.join(mixed, "shingle")
 
 
@@ -227,8 +244,14 @@ def _grouped(texts: DataFrame, percent: int) -> DataFrame:
     links = None
     for step in range(PIVOT_ROUNDS + 1):
         postings = _across(posted, components)
-        pairs = _pivot_pairs(postings, step) if step < PIVOT_ROUNDS else _remaining_pairs(cut_lineage(postings), percent)
-        found = cut_lineage(_similar(pairs, sets, percent))
+        if step < PIVOT_ROUNDS:
+            found = _similar(_pivot_pairs(postings, step), sets, percent)
+        else:
+            postings = cut_lineage(postings)
+            # A pair that shares a long list is verified there, whatever else it shares.
+            found = (_similar(_remaining_pairs(postings.filter(F.col("texts") <= LONG_LIST), percent), sets, percent)
+                     .unionByName(_joined_in_blocks(postings.filter(F.col("texts") > LONG_LIST), sets, percent)))
+        found = cut_lineage(found)
         links = found if links is None else links.unionByName(found)
         components = cut_lineage(connected_components(nodes, links))
     keys = texts.select("id", "key").distinct()
@@ -243,6 +266,48 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
 
+def _joined_in_blocks(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) pairs that join components, among all texts that post the same shingle."""
+    blocks = F.ceil(F.col("texts") / F.lit(BLOCK_TEXTS))
+    own, other = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    placed = (postings.select("shingle", "node", "component", own.alias("own"), other.alias("other"))
+              .select("shingle", "node", "component", "own", F.least("own", "other").alias("i"),
+                      F.greatest("own", "other").alias("j")))
+
+    def join(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = (group[group.own == group[side].iloc[0]] for side in "ij")
+        found = _overlaps(left.shingles, right.shingles)
+        sizes = [side.shingles.map(len).to_numpy()[:, None] for side in (left, right)]
+        similar = found * 100 >= (sizes[0] + sizes[1].T - found) * percent
+        components = [side.component.to_numpy() for side in (left, right)]
+        similar &= components[0][:, None] != components[1]
+        a, b = np.nonzero(similar)
+        # One pair for each two components is enough.
+        _, first = np.unique(np.stack([components[0][a], components[1][b]]), axis=1, return_index=True)
+        return pd.DataFrame({"src": left.node.to_numpy()[a[first]], "dst": right.node.to_numpy()[b[first]]})
+
+    return (placed.join(sets, "node").groupBy("shingle", "i", "j")
+            .applyInPandas(join, "src long, dst long").distinct())
+
+
+def _overlaps(left: pd.Series, right: pd.Series, width: int = 4096) -> np.ndarray:
+    """How many elements each list of ``left`` has in common with each of ``right``."""
+    sides = [(np.repeat(np.arange(len(lists)), lists.map(len)), np.concatenate(lists.to_numpy())) for lists in (left, right)]
+    both = np.intersect1d(sides[0][1], sides[1][1])
+    out = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(both), width):
+        some = both[at:at + width]
+        tables = []
+        for row, values in sides:
+            column = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            has = some[column] == values
+            table = np.zeros((row[-1] + 1, len(some)), np.float32)
+            table[row[has], column[has]] = 1
+            tables.append(table)
+        out += tables[0] @ tables[1].T
+    return out
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """(id, n_shingles, component): the smallest id reachable over similar texts.

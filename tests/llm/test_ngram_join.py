@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from sparkcell.llm import ngram_join
 from sparkcell.llm.ngram_join import near_duplicate_report, near_duplicates, one_of_each
 
 
@@ -61,6 +62,23 @@ def test_groups_of_near_copies(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, (_, first) in want.items() if i == first)
 
 
+def test_long_lists_in_blocks(spark, monkeypatch):
+    """One large group whose texts differ by more or less than the threshold."""
+    monkeypatch.setattr(ngram_join, "LONG_LIST", 20)
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 30)
+    rng = random.Random(2)
+    text = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(text)
+        for _ in range(rng.randrange(0, 9)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+    want = brute(rows)
+    assert 1 < len({component for _, component in want.values()}) < 150
+    assert result(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == want
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "x"), (1, "x")],
                                  "doc_id long, text string")
