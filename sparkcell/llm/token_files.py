@@ -13,11 +13,13 @@ sequence of ids is the sum of the sizes of the parts before it.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -34,6 +36,19 @@ from sparkcell.session import ensure_package, scratch_path
 
 NULL_ID = np.iinfo(np.int64).min
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# Signs that byte-level BPE never merges with a word before them.
+SIGNS = ",.;:!?\"#%&*$"
+LINE_END = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+
+
+def _parts(piece: str) -> list[str]:
+    """A piece after a space, cut before closing signs and around single line ends."""
+    if "\n" in piece:
+        return LINE_END.split(" " + piece)
+    word = piece.rstrip(SIGNS)
+    if len(word) < len(piece) and word[-1:].isalnum():
+        return [" " + word, piece[len(word):]]
+    return [" " + piece]
 
 
 class PieceEncoder:
@@ -44,13 +59,16 @@ class PieceEncoder:
     which are only a saving: forgotten ones are encoded again.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 800_000):
+    def __init__(self, tokenizer_json: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # Lists of strings by the million hold no cycles; looking for some takes a sixth of the time.
+        gc.set_threshold(10_000_000)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.code = "H" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "I"
         self.most = most
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> Iterator[bytes]:
         for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
@@ -69,12 +87,24 @@ class PieceEncoder:
                     found.update(cut[k])
         if len(self.known) > self.most:
             self.known.clear()
-        new = [piece for piece in found - odd if piece not in self.known]
-        self.known.update(zip(new, self._ids([" " + piece for piece in new])))
+        if len(self.words) > self.most:
+            self.words.clear()
+        # A new piece is often a known word with another sign or line end.
+        new = {piece: _parts(piece) for piece in found - odd if piece not in self.known}
+        words = list(set(chain.from_iterable(new.values())) - self.words.keys())
+        self.words.update(zip(words, self._ids(words)))
+        for piece, parts in new.items():
+            self.known[piece] = b"".join(map(self.words.__getitem__, parts))
         return [head + b"".join(map(self.known.__getitem__, pieces))
                 for head, pieces in zip(self._ids(heads), cut)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that they share the known pieces."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _slices(texts: Iterable[str], most: int = 1_000_000) -> Iterator[list[str]]:
     """Runs of texts with about ``most`` characters."""
     run, size = [], 0
@@ -100,7 +130,7 @@ def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
 def _encoded(tokenizer_json: str, end_id: int, bounds: list[int]) -> Callable:
     """Turns (id, text) rows into (part, id, ids) rows; ``bounds`` are the last ids of all parts but one."""
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         end = array(encoder.code, [end_id]).tobytes()
         for batch in batches:
             part = np.searchsorted(bounds, batch.id.fillna(NULL_ID).to_numpy(np.int64))
