@@ -24,12 +24,14 @@ from sparkcell.llm.tables import read_table, stored
 from sparkcell.llm.vectors import matrix, packed, usable
 
 BLOCK_ROWS, QUERY_ROWS = 8000, 2000
-# Windows start at this half width (vectors have length 1) and widen by this factor.
-HALF_WIDTH, WIDEN = 0.1, 1.15
+# Queries that widen their windows together; bounds the table of collision counts.
+TOGETHER = 500
+# Windows start at this half width, for vectors of length 1 in one dimension, and widen by this factor.
+HALF_WIDTH, WIDEN = 1.2, 1.07
 # A vector is a candidate when it collides in this share of the directions.
 COLLISIONS = 0.8
 # Windows widen until there are this many candidates for each result, and this share of the block.
-LEAST_SHARE = 0.12
+LEAST_SHARE = 0.2
 
 
 class CollisionIndex:
@@ -42,30 +44,37 @@ class CollisionIndex:
         self.directions = np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
         rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
         places = (np.column_stack([vectors, rest]) / longest) @ self.directions
-        self.order = places.argsort(0).T.astype(np.int32).copy()
+        self.order = places.argsort(0).T.copy()
         self.sorted = np.sort(places, 0).T.copy()
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that collide with the query in most directions, at least ``k`` if there are as many."""
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the rows that collide with it in most directions; at least ``k`` if there are as many."""
         n, m = len(self.vectors), len(self.directions)
-        centre = np.append(query / np.linalg.norm(query), 0) @ self.directions
-        wanted, counts = min(n, int(k + LEAST_SHARE * n)), np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre)])
-        half = HALF_WIDTH
-        while True:
-            new_low = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre - half)])
-            new_high = np.array([np.searchsorted(a, c, "right") for a, c in zip(self.sorted, centre + half)])
-            ends = [part for a, p, q, r, s in zip(self.order, new_low, low, high, new_high) for part in (a[p:q], a[r:s])]
-            counts += np.bincount(np.concatenate(ends), minlength=n)
-            low, high = new_low, new_high
-            if (counts >= COLLISIONS * m).sum() >= wanted:
-                return np.flatnonzero(counts >= COLLISIONS * m)
-            half *= WIDEN
-
-    def best(self, query: np.ndarray, k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best candidates' rows and inner products; ``own`` marks rows to leave out."""
-        rows = self.candidates(query, k + int(own.sum()))
-        rows = rows[~own[rows]]
+        unit = queries / np.linalg.norm(queries, axis=1)[:, None]
+        centres = (np.column_stack([unit, np.zeros(len(unit))]) @ self.directions).T
+        wanted, least = min(n, int(k + LEAST_SHARE * n)), COLLISIONS * m
+        counts = np.zeros((len(queries), n), np.int32)
+        found: list = [None] * len(queries)
+        low = high = np.stack([np.searchsorted(a, c) for a, c in zip(self.sorted, centres)])
+        half, left = HALF_WIDTH / np.sqrt(m), np.arange(len(queries))
+        while len(left):
+            new_low = np.stack([np.searchsorted(a, c) for a, c in zip(self.sorted, centres[:, left] - half)])
+            new_high = np.stack([np.searchsorted(a, c, "right") for a, c in zip(self.sorted, centres[:, left] + half)])
+            for at, query in enumerate(left):
+                # Only the new ends of the windows are counted.
+                ends = zip(self.order, new_low[:, at].tolist(), low[:, at].tolist(), high[:, at].tolist(),
+                           new_high[:, at].tolist())
+                new = [part for rows, p, q, r, s in ends for part in (rows[p:q], rows[r:s])]
+                counts[query] += np.bincount(np.concatenate(new), minlength=n)
+                rows = np.flatnonzero(counts[query] >= least)
+                if len(rows) >= wanted:
+                    found[query] = rows
+            still = np.array([found[query] is None for query in left])
+            left, low, high, half = left[still], new_low[:, still], new_high[:, still], half * WIDEN
+        return found
+
+    def best(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of some rows, and their inner products with the query."""
         scores = self.vectors[rows] @ query
         # All ties with the last score stay; the smaller id decides among them later.
         if len(rows) > k:
@@ -107,8 +116,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         for row in (row for batch in batches for row in batch.itertuples(index=False)):
             ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
             index = CollisionIndex(np.frombuffer(row.vectors).reshape(len(ids), -1), longest)
-            found = [index.best(query, k, ids == query_id) for query_id, query in
-                     zip(query_ids, np.frombuffer(row.query_vectors).reshape(len(query_ids), -1))]
+            queries = np.frombuffer(row.query_vectors).reshape(len(query_ids), -1)
+            # One id may stand for several vectors; none of them is a result for itself.
+            own = int(np.unique(ids, return_counts=True)[1].max())
+            found = []
+            for at in range(0, len(queries), TOGETHER):
+                some = queries[at:at + TOGETHER]
+                for query_id, query, rows in zip(query_ids[at:], some, index.candidates(some, k + own)):
+                    found.append(index.best(rows[ids[rows] != query_id], query, k))
             yield pd.DataFrame({"query_id": np.repeat(query_ids, [len(r) for r, _ in found]),
                                 "id": ids[np.concatenate([r for r, _ in found])],
                                 "score": np.concatenate([s for _, s in found])})
