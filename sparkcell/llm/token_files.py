@@ -55,8 +55,10 @@ class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once.
 
     Byte-level BPE never merges across a space that starts a word, so a text may be
-    cut there; the library encodes the pieces. ``most`` bounds the remembered pieces,
-    which are only a saving: forgotten ones are encoded again.
+    cut there; the library encodes the pieces. Added tokens such as ``<|endoftext|>`` may
+    take in the white space and words around them, so texts that hold one stay whole.
+    ``most`` bounds the remembered pieces, which are only a saving: forgotten ones are
+    encoded again.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 600_000):
@@ -64,7 +66,8 @@ class PieceEncoder:
         # Lists of strings by the million hold no cycles; looking for some takes a sixth of the time.
         gc.set_threshold(10_000_000)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added)) if added else None
         self.code = "H" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "I"
         self.most = most
         self.known: dict[str, bytes] = {}
@@ -76,7 +79,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The texts' ids as bytes, 16 bits each if the vocabulary allows it, else 32."""
-        cut = [text.split(" ") for text in texts]
+        cut = [[text] if self.added and self.added.search(text) else text.split(" ") for text in texts]
         heads = [pieces.pop(0) for pieces in cut]
         found = set(chain.from_iterable(cut))
         if odd := {piece for piece in found if not piece or piece[0].isspace()}:

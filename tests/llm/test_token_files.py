@@ -15,7 +15,6 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = ["", None, "  a  b\n c\t d  ", "a\xa0 b  \n\n  c", "'s don't  's", "x" * 300, "中文 字🙂 ok", " ", " \n ",
          "a　b 　c", "\x1c a \x1f b", " " * 9, "Plain words, then more.\nA line " * 50]
 TOKENIZER = Tokenizer.from_file(VOCABULARY)
-TOKENIZER.encode_special_tokens = True
 
 
 def library_ids(text):
@@ -35,6 +34,17 @@ def test_round_trip_of_odd_texts(spark, tmp_path):
     assert len(got) == len(rows)
 
 
+def test_added_tokens_keep_their_ids(spark, tmp_path):
+    # Made up for the test: texts that spell out a special token, and one that only nearly does.
+    texts = ["one <|endoftext|> two  three", "<|endoftext|>", "end<|endoftext|><|endoftext|>\n x", "<|endoftext |> no"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = write_token_files(docs, str(tmp_path), VOCABULARY)
+    got = read_documents(parts, str(tmp_path), "ids array<int>", lambda ids: (ids.astype(np.int32),)).collect()
+    assert {row.doc_id: row.ids for row in got} == {k: library_ids(text) for k, text in enumerate(texts)}
+    special = TOKENIZER.token_to_id("<|endoftext|>")
+    assert [library_ids(text).count(special) for text in texts] == [1, 1, 2, 0]
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     parts = write_token_files(docs, str(tmp_path), VOCABULARY)
