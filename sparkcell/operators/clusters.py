@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkcell.functions.lineage import cut_lineage
 from sparkcell.functions.ranking import add_positions
 from sparkcell.operators.graph import components_within
 
@@ -83,3 +84,30 @@ def cluster_mean_scores(scores: DataFrame, clusters: DataFrame) -> DataFrame:
              .agg(F.avg("score").alias("mean_score")))
     return (means.join(sizes, "cluster")
             .select("cluster", "pc", F.col("n_cells").cast("long"), "mean_score"))
+
+
+def cluster_graph(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """How strongly each two linked clusters are joined against chance, and what merging them would gain.
+
+    ``edges`` (src, dst, weight) stores both directions and ``labels`` (node, cluster) holds
+    number labels. Returns (cluster_a, cluster_b, weight, expected, link_ratio, merge_gain)
+    with the lower number first; ``merge_gain`` is the change of the modularity objective at
+    resolution 1. Edges without a weight or with an unlabelled end don't count.
+    """
+    number = F.col("cluster").cast("long")
+    linked = (edges.filter(F.col("weight").isNotNull())
+              .join(labels.select(F.col("node").alias("src"), number.alias("a")), "src")
+              .join(labels.select(F.col("node").alias("dst"), number.alias("b")), "dst")
+              .groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    linked = cut_lineage(linked)
+    strengths = linked.groupBy("a").agg(F.sum("weight").alias("k"))
+    total = linked.agg(F.sum("weight")).first()[0] or 0.0
+    pairs = (linked.filter(F.col("a") != F.col("b"))
+             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("weight").alias("weight")))
+    expected = 2 * F.col("k_a") * F.col("k_b") / F.lit(float(total))
+    return (pairs.join(strengths.withColumnRenamed("k", "k_a"), "a")
+            .join(strengths.select(F.col("a").alias("b"), F.col("k").alias("k_b")), "b")
+            .withColumn("expected", expected)
+            .select(F.col("a").cast("string").alias("cluster_a"), F.col("b").cast("string").alias("cluster_b"), "weight",
+                    "expected", (F.col("weight") / F.col("expected")).alias("link_ratio"),
+                    ((F.col("weight") - F.col("expected")) / F.lit(float(total))).alias("merge_gain")))

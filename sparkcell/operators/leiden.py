@@ -1,37 +1,28 @@
-"""Distributed Leiden-style community detection on a weighted undirected graph.
-
-Each level alternates a local-moving phase with aggregation:
-
-* Local moving. Nodes are hashed (by seed, level and sweep) into blocks
-  bounded in nodes and edges. One ``applyInPandas`` group per block moves
-  its nodes one at a time to the neighbouring cluster with the best gain
-  ``w(v, c) - lambda * a_v * A_c``, with the labels of nodes outside the
-  block frozen for that sweep. Edges to outside nodes are pre-aggregated per
-  (node, outside cluster) before the shuffle, so a high-degree node brings
-  one row per neighbouring cluster rather than one per edge. A sweep is
-  kept only when the objective rises, so concurrent moves in different
-  blocks cannot make the partition worse.
-* Aggregation. Clusters become the nodes of the next level; edge weights
-  between clusters are summed, internal weight becomes a self-loop.
-* A level graph within the block bounds (and every coarser level below
-  them) runs the full Leiden loop in one task: local moving, refinement
-  (singletons merge into well-connected sub-clusters of their cluster) and
-  aggregation by the refined sub-clusters.
-
-The whole procedure runs ``n_iterations`` times, each starting from the
-previous partition. Finally every cluster is split into its connected
-pieces, which guarantees connected clusters (an isolated cell is its own
-cluster).
+"""Leiden community detection on weighted undirected graphs, as Spark steps at every size.
+
+Each level has three steps:
+
+* Moving. Nodes are hashed into blocks of bounded size. In its block a node moves to
+  the neighbouring cluster with the best gain ``w(v, c) - lam * a_v * A_c``, one node after
+  another; clusters of nodes in other blocks stand still for that sweep and arrive as one
+  row per node and cluster. Sweeps go on with new blocks until the objective stops rising.
+* Refinement. Inside each cluster every node starts alone and joins a well-connected
+  neighbour, so that what grows together is connected. A cluster too large for one block is
+  refined in parts, which follow the sub-clusters of the iteration before.
+* Aggregation. Sub-clusters become the nodes of the next level, and start it in the
+  cluster that they were moved to.
+
+An iteration ends when nothing moves any more; the next one starts from its
+clusters. At the end clusters are split into their connected pieces, and any two that
+would gain by becoming one are merged, until there are none.
 
 Objectives (sums run over stored edges, both directions):
 
 * ``rb`` (RB configuration) and the igraph flavour:
-  Q = sum_c (I_c / W - resolution * (K_c / W)^2); a_v = strength,
-  lambda = resolution / W.
+  Q = sum_c (I_c / W - resolution * (K_c / W)^2); a_v = strength, lam = resolution / W.
 * ``modularity``: the same with resolution 1.
 * ``cpm`` (Constant Potts Model): H = sum_c (I_c - resolution * n_c (n_c - 1) / 2);
-  a_v = cell count, lambda = resolution / 2 because I_c counts both stored
-  directions of every edge.
+  a_v = cell count, lam = resolution / 2 because I_c counts both stored directions.
 """
 
 from __future__ import annotations
@@ -39,10 +30,11 @@ from __future__ import annotations
 import math
 import warnings
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkcell.functions.lineage import cut_lineage
@@ -50,441 +42,305 @@ from sparkcell.operators.graph import components_within
 from sparkcell.session import ensure_package
 
 OBJECTIVES = ("rb", "modularity", "cpm")
-BLOCK_NODES = 50_000
-BLOCK_EDGES = 2_000_000
-MAX_SWEEPS = 8
-MAX_LEVELS = 16
-MAX_PASSES = 20
+BLOCK_NODES = 20_000
+BLOCK_EDGES = 1_000_000
+# Far above what a shrinking graph needs; passing it means a fault, not a large input.
+MAX_STEPS = 200
 EPS = 1e-12
+# Sweeps over several blocks end once one raises the objective by less than this share.
+LEAST_RISE = 1e-4
 
-SWEEP_SCHEMA = "node long, label long"
+NODE = ["node", "label", "a", "lam", "seed", "home"]
+NODE_SCHEMA = "node long, label long, a double, lam double, seed long, home long, moved boolean"
 
 
-def _lambda(objective: str, resolution: float, total_weight: float) -> float:
-    if objective == "cpm":
-        return resolution / 2.0
-    return resolution / total_weight if total_weight > 0 else 0.0
+def _neighbours(rows: pd.DataFrame, other: str) -> dict[int, list[tuple[int, float]]]:
+    """{node: [(other, weight)]} in a fixed order."""
+    rows = rows.sort_values(["node", other])
+    found = defaultdict(list)
+    for node, to, weight in zip(rows["node"].tolist(), rows[other].tolist(), rows["weight"].tolist()):
+        found[node].append((to, weight))
+    return found
 
 
-def quality(edges: DataFrame, nodes: DataFrame, labels: DataFrame, objective: str,
-            resolution: float, total_weight: float | None = None) -> float:
-    """Objective value of ``labels`` (node, label) on a level graph.
+def _move_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Move the nodes of one block until none gains; ``inside`` is each one's pull to its cluster before.
 
-    ``edges`` (src, dst, weight) stores both directions (and self-loops on
-    aggregated levels); ``nodes`` (node, size, strength).
+    Rows of kind 0 are nodes, of kind 1 edges within the block, and of kind 2 edges to a
+    cluster outside it. Two nodes that are each alone, in different blocks, could swap
+    places forever, so only the one with the larger label joins the other.
     """
-    lab_s = labels.select(F.col("node").alias("src"), F.col("label").alias("_ls"))
-    lab_d = labels.select(F.col("node").alias("dst"), F.col("label").alias("_ld"))
-    inside = (edges.join(lab_s, "src").join(lab_d, "dst")
-              .filter(F.col("_ls") == F.col("_ld"))
-              .agg(F.sum("weight").alias("i")).first()["i"] or 0.0)
-    per = (nodes.join(labels, "node").groupBy("label")
-           .agg(F.sum("strength").alias("k"), F.sum("size").alias("n")))
-    if objective == "cpm":
-        pen = per.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2.0).alias("p")).first()["p"] or 0.0
-        return float(inside) - resolution * float(pen)
-    if total_weight is None:
-        total_weight = float(nodes.agg(F.sum("strength")).first()[0] or 0.0)
-    if total_weight <= 0:
-        return 0.0
-    sq = per.agg(F.sum(F.col("k") * F.col("k")).alias("s")).first()["s"] or 0.0
-    gamma = 1.0 if objective == "modularity" else resolution
-    return float(inside) / total_weight - gamma * float(sq) / (total_weight * total_weight)
-
-
-def _sweep_block(lam: float):
-    """Sequential local moving inside one block; outside labels are frozen."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        node_rows = pdf[pdf["kind"] == 0].sort_values(["order", "node"])
-        labels = dict(zip(node_rows["node"].to_numpy(), node_rows["label"].to_numpy()))
-        a_val = dict(zip(node_rows["node"].to_numpy(), node_rows["av"].to_numpy()))
-        totals: dict = {}
-        with_totals = pdf[pdf["kind"] != 1]
-        for lab, tot in zip(with_totals["label"].to_numpy(), with_totals["tot"].to_numpy()):
-            totals[int(lab)] = float(tot)
-        inner = defaultdict(list)
-        e_in = pdf[pdf["kind"] == 1].sort_values(["node", "other"])
-        for v, u, w in zip(e_in["node"].to_numpy(), e_in["other"].to_numpy(),
-                           e_in["w"].to_numpy()):
-            inner[int(v)].append((int(u), float(w)))
-        outer = defaultdict(list)
-        e_out = pdf[pdf["kind"] == 2].sort_values(["node", "label"])
-        for v, lab, w in zip(e_out["node"].to_numpy(), e_out["label"].to_numpy(),
-                             e_out["w"].to_numpy()):
-            outer[int(v)].append((int(lab), float(w)))
-        order = [int(v) for v in node_rows["node"].to_numpy()]
-        labels = {int(k): int(v) for k, v in labels.items()}
-        a_val = {int(k): float(v) for k, v in a_val.items()}
-        for _ in range(MAX_PASSES):
-            moved = 0
-            for v in order:
-                c = labels[v]
-                av = a_val[v]
-                wsum = defaultdict(float)
-                for u, w in inner[v]:
-                    wsum[labels[u]] += w
-                for lab, w in outer[v]:
-                    wsum[lab] += w
-                best = wsum.get(c, 0.0) - lam * av * (totals.get(c, 0.0) - av)
-                best_lab = c
-                for lab in sorted(wsum):
-                    if lab == c:
-                        continue
-                    gain = wsum[lab] - lam * av * totals.get(lab, 0.0)
-                    if gain > best + EPS:
-                        best, best_lab = gain, lab
-                if best_lab != c:
-                    totals[c] = totals.get(c, 0.0) - av
-                    totals[best_lab] = totals.get(best_lab, 0.0) + av
-                    labels[v] = best_lab
-                    moved += 1
-            if moved == 0:
-                break
-        return pd.DataFrame({"node": np.asarray(order, dtype=np.int64),
-                             "label": np.asarray([labels[v] for v in order], dtype=np.int64)})
-    return run
-
-
-def _local_moving(nodes: DataFrame, edges: DataFrame, labels: DataFrame, objective: str,
-                  resolution: float, total_weight: float, seed: int, level: int,
-                  tag: int) -> tuple[DataFrame, int]:
-    """Move nodes between clusters until the objective stops rising.
-
-    Returns the new labels and the number of nodes whose label changed.
+    nodes = rows[rows["kind"] == 0].sort_values(["turn", "node"])
+    inner = _neighbours(rows[rows["kind"] == 1], "other")
+    outer = _neighbours(rows[rows["kind"] == 2], "label")
+    known = rows[rows["kind"] != 1]
+    total = dict(zip(known["label"].tolist(), known["total"].tolist()))
+    members = dict(zip(known["label"].tolist(), known["members"].tolist()))
+    ids, start = nodes["node"].tolist(), nodes["label"].tolist()
+    label = dict(zip(ids, start))
+    here = set(start)
+    pulls = {}
+    moving, first = True, True
+    while moving:
+        moving = False
+        for v, a, lam in zip(ids, nodes["a"].tolist(), nodes["lam"].tolist()):
+            own = label[v]
+            weights: dict[int, float] = defaultdict(float)
+            for u, w in inner[v]:
+                weights[label[u]] += w
+            for c, w in outer[v]:
+                if c == own or c in here or members[c] > 1 or members[own] > 1 or c < own:
+                    weights[c] += w
+            best, to = weights.get(own, 0.0) - lam * a * (total[own] - a), own
+            if first:
+                pulls[v] = best
+            for c in sorted(weights):
+                if c != own and weights[c] - lam * a * total[c] > best + EPS:
+                    best, to = weights[c] - lam * a * total[c], c
+            if to != own:
+                total[own] -= a
+                total[to] += a
+                members[own] -= 1
+                members[to] += 1
+                label[v] = to
+                moving = True
+        first = False
+    labels = np.array([label[v] for v in ids], np.int64)
+    return nodes[NODE].assign(label=labels, moved=labels != start, inside=[pulls[v] for v in ids])
+
+
+def _refine_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Grow connected sub-clusters from single nodes; ``home`` names each node's.
+
+    The block holds whole clusters, or parts of large ones, and at least the edges inside them. A
+    node that is still alone and well connected to the rest of its cluster joins the
+    sub-cluster with the best gain, if that is well connected too.
     """
-    ensure_package(nodes.sparkSession)
-    lam = _lambda(objective, resolution, total_weight)
-    a_col = F.col("size") if objective == "cpm" else F.col("strength")
-    n_nodes = nodes.count()
-    non_self = edges.filter(F.col("src") != F.col("dst"))
-    n_edges = non_self.count()
-    n_blocks = max(1, math.ceil(n_nodes / BLOCK_NODES), math.ceil(n_edges / BLOCK_EDGES))
-    q_old = quality(edges, nodes, labels, objective, resolution, total_weight)
-    start = labels
-    stalls = 0
-    for sweep in range(MAX_SWEEPS):
-        info = (nodes.select("node", a_col.cast("double").alias("av")).join(labels, "node"))
-        totals = info.groupBy("label").agg(F.sum("av").alias("tot"))
-        keyed = (info.join(totals, "label")
-                 .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), F.lit(level),
-                                                        F.lit(sweep), F.col("node")),
-                                             F.lit(n_blocks)))
-                 .withColumn("order", F.xxhash64(F.lit(seed), F.lit(tag), F.lit(level),
-                                                 F.lit(sweep), F.col("node"), F.lit(1))))
-        blk = keyed.select("node", "block", "label")
-        src_side = blk.select(F.col("node").alias("src"), F.col("block").alias("_bs"))
-        dst_side = blk.select(F.col("node").alias("dst"), F.col("block").alias("_bd"),
-                              F.col("label").alias("_ld"))
-        e = non_self.join(src_side, "src").join(dst_side, "dst")
-        in_rows = (e.filter(F.col("_bs") == F.col("_bd"))
-                   .select(F.col("_bs").alias("block"), F.lit(1).alias("kind"),
-                           F.col("src").alias("node"), F.col("dst").alias("other"),
-                           F.col("weight").alias("w"), F.lit(-1).cast("long").alias("label"),
-                           F.lit(0.0).alias("tot"),
-                           F.lit(0.0).alias("av"),
-                           F.lit(-1).cast("long").alias("order")))
-        out_rows = (e.filter(F.col("_bs") != F.col("_bd"))
-                    .groupBy("_bs", "src", "_ld").agg(F.sum("weight").alias("w"))
-                    .join(totals.select(F.col("label").alias("_ld"), "tot"), "_ld")
-                    .select(F.col("_bs").alias("block"), F.lit(2).alias("kind"),
-                            F.col("src").alias("node"), F.lit(-1).cast("long").alias("other"),
-                            "w", F.col("_ld").alias("label"), "tot",
-                            F.lit(0.0).alias("av"),
-                            F.lit(-1).cast("long").alias("order")))
-        node_rows = keyed.select("block", F.lit(0).alias("kind"), "node",
-                                 F.lit(-1).cast("long").alias("other"),
-                                 F.lit(0.0).alias("w"), "label", "tot", "av",
-                                 "order")
-        rows = node_rows.unionByName(in_rows).unionByName(out_rows)
-        proposed = cut_lineage(rows.groupBy("block").applyInPandas(_sweep_block(lam),
-                                                                   SWEEP_SCHEMA))
-        changed = (proposed.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).count())
-        if changed == 0:
-            break
-        q_new = quality(edges, nodes, proposed, objective, resolution, total_weight)
-        if q_new > q_old + EPS:
-            labels, q_old = proposed, q_new
-            stalls = 0
-            if n_blocks == 1:
-                break
-        else:
-            stalls += 1
-            if stalls >= 2:
-                break
-    moved = (labels.join(start.withColumnRenamed("label", "_old"), "node")
-             .filter(F.col("label") != F.col("_old")).count())
-    return labels, moved
-
-
-def _aggregate(nodes: DataFrame, edges: DataFrame, labels: DataFrame):
-    """Collapse each cluster to one node; returns (nodes, edges, labels, member map)."""
-    agg_nodes = cut_lineage(nodes.join(labels, "node").groupBy("label")
-                            .agg(F.sum("size").alias("size"), F.sum("strength").alias("strength"))
-                            .select(F.col("label").alias("node"), "size", "strength"))
-    ls = labels.select(F.col("node").alias("src"), F.col("label").alias("_ls"))
-    ld = labels.select(F.col("node").alias("dst"), F.col("label").alias("_ld"))
-    agg_edges = cut_lineage(edges.join(ls, "src").join(ld, "dst")
-                            .groupBy("_ls", "_ld").agg(F.sum("weight").alias("weight"))
-                            .select(F.col("_ls").alias("src"), F.col("_ld").alias("dst"),
-                                    "weight"))
-    agg_labels = agg_nodes.select("node", F.col("node").alias("label"))
-    return agg_nodes, agg_edges, agg_labels
-
-
-def _refine(l_n: int, lab: np.ndarray, a: np.ndarray, ptr: np.ndarray, ed: np.ndarray,
-            ew: np.ndarray, lam: float, visit: np.ndarray) -> np.ndarray:
-    """Leiden refinement: merge singletons into well-connected sub-clusters.
-
-    Inside each cluster every node starts alone. A node that is still alone
-    and well connected to the rest of its cluster joins the neighbouring
-    sub-cluster (of the same cluster, itself well connected) with the best
-    non-negative gain. Sub-clusters grow only along edges, so each is
-    connected. Returns one sub-cluster id per node.
-    """
-    n_lab = int(lab.max()) + 1 if l_n else 0
-    total = np.bincount(lab, weights=a, minlength=n_lab)
-    to_own = np.zeros(l_n)
-    for v in range(l_n):
-        lo, hi = ptr[v], ptr[v + 1]
-        if lo < hi:
-            same = lab[ed[lo:hi]] == lab[v]
-            to_own[v] = float(np.sum(ew[lo:hi][same]))
-    ref = np.arange(l_n)
-    ref_a = a.astype(float).copy()
-    ref_out = to_own.copy()            # weight from the sub-cluster to its cluster
-    ref_in = np.zeros(l_n)             # weight inside the sub-cluster, both directions
-    alone = np.ones(l_n, dtype=bool)
-    for v in visit:
-        c = lab[v]
-        if not alone[v] or to_own[v] < lam * a[v] * (total[c] - a[v]) - EPS:
+    nodes = rows[rows["kind"] == 0].sort_values(["turn", "node"])
+    ids = nodes["node"].tolist()
+    size = dict(zip(ids, nodes["a"].tolist()))
+    cluster = dict(zip(ids, nodes["place"].tolist()))
+    inner = defaultdict(list, {v: [(u, w) for u, w in near if cluster[u] == cluster[v]]
+                               for v, near in _neighbours(rows[rows["kind"] == 1], "other").items()})
+    whole = nodes.groupby("place")["a"].sum().to_dict()
+    sub, alone = {v: v for v in ids}, dict.fromkeys(ids, True)
+    # Weight from each sub-cluster to the rest of its cluster.
+    out = {v: sum(w for _, w in inner[v]) for v in ids}
+    for v, lam in zip(ids, nodes["lam"].tolist()):
+        total = whole[cluster[v]]
+        if not alone[v] or out[v] < lam * size[v] * (total - size[v]) - EPS:
             continue
-        lo, hi = ptr[v], ptr[v + 1]
-        wsum: dict = {}
-        for u, wt in zip(ed[lo:hi], ew[lo:hi]):
-            if lab[u] == c and u != v:
-                r = ref[u]
-                wsum[r] = wsum.get(r, 0.0) + wt
-        best, best_r = 0.0, -1
-        for r in sorted(wsum):
-            if ref_out[r] - ref_in[r] < lam * ref_a[r] * (total[c] - ref_a[r]) - EPS:
-                continue
-            gain = wsum[r] - lam * a[v] * ref_a[r]
-            if gain > best + EPS or (best_r < 0 and gain >= -EPS):
-                best, best_r = gain, r
-        if best_r >= 0:
-            own = ref[v]
-            ref[v] = best_r
-            ref_a[best_r] += ref_a[own]
-            ref_in[best_r] += 2.0 * wsum[best_r]
-            ref_out[best_r] += ref_out[own]
-            alone[v] = False
-            alone[ref == best_r] = False
-    return ref
-
-
-def _louvain_arrays(n: int, size: np.ndarray, strength: np.ndarray, src: np.ndarray,
-                    dst: np.ndarray, w: np.ndarray, labels: np.ndarray, objective: str,
-                    resolution: float, total_weight: float, seed: int,
-                    n_iterations: int) -> np.ndarray:
-    """Leiden on one bounded graph held by a single task: move, refine, aggregate.
-
-    Nodes are 0..n-1; ``labels`` is the starting partition (any ints).
-    Aggregate nodes are the refined sub-clusters and start in the cluster
-    their members were moved to. Returns one cluster label per node.
+        weights: dict[int, float] = defaultdict(float)
+        for u, w in inner[v]:
+            weights[sub[u]] += w
+        best, to = -EPS, None
+        for s in sorted(weights):
+            gain = weights[s] - lam * size[v] * size[s]
+            if gain > best and out[s] >= lam * size[s] * (total - size[s]) - EPS:
+                best, to = gain, s
+        if to is not None:
+            out[to] += out[v] - 2 * weights[to]
+            size[to] += size[v]
+            sub[v] = to
+            alone[v] = alone[to] = False
+    return nodes[[*NODE, "moved"]].assign(home=[sub[v] for v in ids])
+
+
+def _turn(step: int) -> Column:
+    """The place of a node in the order of its seed and step."""
+    return F.xxhash64("seed", F.lit(step), "node")
+
+
+def _kernel_rows(nodes: DataFrame, *edges: DataFrame) -> DataFrame:
+    rows = nodes.withColumn("kind", F.lit(0))
+    for kind, part in enumerate(edges, 1):
+        rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return rows.fillna(0, [c for c in rows.columns if c != "block"])
+
+
+def _moved(nodes: DataFrame, edges: DataFrame, step: int, n_blocks: int) -> DataFrame:
+    """``nodes`` with the labels at which the objective stops rising."""
+    start, previous, reached = nodes, nodes, -math.inf
+    for sweep in range(MAX_STEPS):
+        totals = nodes.groupBy("label").agg(F.sum("a").alias("total"), F.count(F.lit(1)).alias("members"))
+        known = nodes.select(*NODE).join(totals, "label")
+
+        def block(name: str) -> Column:
+            return F.pmod(F.xxhash64(F.lit(step), F.lit(sweep), F.col(name)), F.lit(n_blocks))
+
+        pairs = edges.select(F.col("src").alias("node"), F.col("dst").alias("other"), "weight", block("src").alias("block"))
+        parts = [pairs.filter(F.col("block") == block("other"))]
+        if n_blocks > 1:
+            ends = known.select(F.col("node").alias("other"), "label", "total", "members")
+            parts.append(pairs.filter(F.col("block") != block("other")).join(ends, "other")
+                         .groupBy("block", "node", "label")
+                         .agg(F.sum("weight").alias("weight"), F.first("total").alias("total"),
+                              F.first("members").alias("members")))
+        rows = _kernel_rows(known.withColumn("turn", _turn(step)).withColumn("block", block("node")), *parts)
+        after = rows.groupBy("block").applyInPandas(_move_block, f"{NODE_SCHEMA}, inside double")
+        if n_blocks == 1:                   # all clusters could move, so nothing is left for another sweep
+            return after
+        after = cut_lineage(after)
+        # ``inside`` describes the labels that this sweep started from.
+        value, moves = after.agg(F.sum("inside"), F.count_if("moved")).first()
+        if not moves or value <= reached + LEAST_RISE * abs(value):
+            best = nodes if value > reached else previous
+            return best.withColumn("moved", F.lit(best is not start))
+        previous, reached, nodes = nodes, value, after
+    raise RuntimeError(f"clusters did not settle in {MAX_STEPS} sweeps")
+
+
+def _refined(nodes: DataFrame, edges: DataFrame, step: int, n_blocks: int) -> DataFrame:
+    """``nodes`` with ``home`` naming each one's connected sub-cluster of its cluster."""
+    inner = edges.select(F.col("src").alias("node"), F.col("dst").alias("other"), "weight")
+    if n_blocks == 1:
+        placed = nodes.withColumn("place", F.xxhash64("label"))
+        inner = inner.withColumn("place", F.lit(0).cast("long"))
+    else:
+        parts = nodes.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("parts"))
+        part = F.xxhash64("label", F.pmod(F.xxhash64("home"), F.col("parts")))
+        placed = nodes.join(parts, "label").withColumn("place", part)
+        ends = placed.select(F.col("node").alias("other"), F.col("place").alias("to"))
+        inner = (inner.join(placed.select("node", "place"), "node").join(ends, "other")
+                 .filter(F.col("place") == F.col("to")).drop("to"))
+    rows = _kernel_rows(placed.select(*NODE, "place", "moved").withColumn("turn", _turn(step)), inner)
+    rows = rows.withColumn("block", F.pmod("place", F.lit(n_blocks)) if n_blocks > 1 else F.lit(0))
+    return cut_lineage(rows.groupBy("block").applyInPandas(_refine_block, NODE_SCHEMA))
+
+
+def _joined_edges(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Edges between groups of nodes, from ``names`` (node, name); those inside a group go."""
+    return cut_lineage(edges.join(names.select(F.col("node").alias("src"), F.col("name").alias("s")), "src")
+                       .join(names.select(F.col("node").alias("dst"), F.col("name").alias("d")), "dst")
+                       .filter(F.col("s") != F.col("d")).groupBy(F.col("s").alias("src"), F.col("d").alias("dst"))
+                       .agg(F.sum("weight").alias("weight")))
+
+
+def _joined_nodes(nodes: DataFrame, name: str) -> DataFrame:
+    """One node for each group of ``name``."""
+    first = [F.min(c).alias(c) for c in ("label", "lam", "seed")]
+    return (nodes.groupBy(F.col(name).alias("group")).agg(F.sum("a").alias("a"), *first)
+            .select(F.col("group").alias("node"), "label", "a", "lam", "seed", F.col("group").alias("home")))
+
+
+def _renamed(names: DataFrame, step: DataFrame) -> DataFrame:
+    """(node, name) after each name is replaced by its own in ``step``."""
+    step = step.select(F.col("node").alias("name"), F.col("name").alias("next"))
+    return names.join(step, "name").select("node", F.col("next").alias("name"))
+
+
+def _merged(nodes: DataFrame, edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``names`` after merging clusters, here the nodes, until no two would gain by it.
+
+    Each round merges the pairs that are each other's best partner.
+    """
+    for _ in range(MAX_STEPS):
+        ends = nodes.select("node", "a", "lam")
+        gains = (edges.join(ends.select(F.col("node").alias("src"), F.col("a").alias("b"), "lam"), "src")
+                 .join(ends.select(F.col("node").alias("dst"), "a"), "dst")
+                 .withColumn("gain", F.col("weight") - F.col("lam") * F.col("a") * F.col("b"))
+                 .filter(F.col("gain") > EPS))
+        pair = F.struct("gain", F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+        best = gains.groupBy("src").agg(F.max(pair).alias("best"))
+        pairs = cut_lineage(best.groupBy("best.low", "best.high").agg(F.count(F.lit(1)).alias("n")).filter("n = 2"))
+        if pairs.isEmpty():
+            return names
+        step = (nodes.join(pairs.select(F.col("high").alias("node"), "low"), "node", "left")
+                .withColumn("name", F.coalesce("low", "node")))
+        names = cut_lineage(_renamed(names, step))
+        edges = _joined_edges(edges, step)
+        nodes = cut_lineage(_joined_nodes(step, "name"))
+    raise RuntimeError(f"clusters still gained by merging after {MAX_STEPS} rounds")
+
+
+def optimized(nodes: DataFrame, edges: DataFrame, n_iterations: int = 2) -> DataFrame:
+    """(node, label) for nodes (node, a, lam, seed) and edges (src, dst, weight) in both directions.
+
+    Sizes, resolution and seed belong to the node, so one call may hold many graphs that
+    share no edge, each with its own.
     """
-    lam = _lambda(objective, resolution, total_weight)
-    a_base = size.astype(float) if objective == "cpm" else strength.astype(float)
-    _, labels = np.unique(labels, return_inverse=True)
+    ensure_package(nodes.sparkSession)
+    base = cut_lineage(nodes.select("node", F.col("node").alias("label"), F.col("a").cast("double").alias("a"),
+                                    F.col("lam").cast("double").alias("lam"), F.col("seed").cast("long").alias("seed"),
+                                    F.col("node").alias("home")))
+    base_edges = cut_lineage(edges.filter(F.col("weight").isNotNull() & (F.col("src") != F.col("dst")))
+                             .select("src", "dst", F.col("weight").cast("double").alias("weight")))
+    n_base, edge_blocks, step = base.count(), math.ceil(base_edges.count() / BLOCK_EDGES), 0
+    names = clusters = None
     for iteration in range(n_iterations):
-        member = np.arange(n)
-        l_src, l_dst, l_w = src, dst, w
-        l_a = a_base.copy()
-        l_n = n
-        l_lab = labels.copy()
-        for level in range(MAX_LEVELS):
-            keep = l_src != l_dst
-            order_e = np.lexsort((l_dst[keep], l_src[keep]))
-            es, ed, ew = l_src[keep][order_e], l_dst[keep][order_e], l_w[keep][order_e]
-            ptr = np.searchsorted(es, np.arange(l_n + 1))
-            totals = np.bincount(l_lab, weights=l_a, minlength=max(l_n, int(l_lab.max()) + 1))
-            rng = np.random.RandomState((seed * 7919 + iteration * 104729 + level) % (2**32))
-            visit = rng.permutation(l_n)
-            moved_any = 0
-            for _ in range(MAX_PASSES):
-                moved = 0
-                for v in visit:
-                    c = l_lab[v]
-                    av = l_a[v]
-                    lo, hi = ptr[v], ptr[v + 1]
-                    if lo == hi:
-                        continue
-                    wsum: dict = {}
-                    for u, wt in zip(ed[lo:hi], ew[lo:hi]):
-                        lab = l_lab[u]
-                        wsum[lab] = wsum.get(lab, 0.0) + wt
-                    best = wsum.get(c, 0.0) - lam * av * (totals[c] - av)
-                    best_lab = c
-                    for lab in sorted(wsum):
-                        if lab == c:
-                            continue
-                        gain = wsum[lab] - lam * av * totals[lab]
-                        if gain > best + EPS:
-                            best, best_lab = gain, lab
-                    if best_lab != c:
-                        totals[c] -= av
-                        totals[best_lab] += av
-                        l_lab[v] = best_lab
-                        moved += 1
-                moved_any += moved
-                if moved == 0:
+        level, level_edges, n_nodes, steps = base, base_edges, n_base, []
+        while True:
+            step += 1
+            n_blocks = max(1, edge_blocks, math.ceil(n_nodes / BLOCK_NODES))
+            level = _refined(_moved(level, level_edges, step, n_blocks), level_edges, step, n_blocks)
+            n_subs, n_moved = level.agg(F.count_if(F.col("node") == F.col("home")), F.count_if("moved")).first()
+            if not steps:
+                base = level.select(*NODE)
+                if iteration and not n_moved:
                     break
-            _, l_lab = np.unique(l_lab, return_inverse=True)
-            refined = _refine(l_n, l_lab, l_a, ptr, ed, ew, lam, visit)
-            _, r = np.unique(refined, return_inverse=True)
-            m = len(np.unique(r))
-            n_clusters = int(l_lab.max()) + 1 if l_n else 0
-            if m == l_n or (moved_any == 0 and level > 0 and m == n_clusters):
+            steps.append(level.select("node", F.col("home").alias("name")))
+            if n_subs == n_nodes or (len(steps) > 1 and not n_moved):
+                steps[-1] = level.select("node", F.col("node").alias("name"))
                 break
-            cluster_of = np.zeros(m, dtype=np.int64)
-            cluster_of[r] = l_lab
-            key = r[l_src] * m + r[l_dst]
-            uniq, inv = np.unique(key, return_inverse=True)
-            l_w = np.bincount(inv, weights=l_w)
-            l_src, l_dst = uniq // m, uniq % m
-            l_a = np.bincount(r, weights=l_a, minlength=m)
-            member = r[member]
-            l_n = m
-            l_lab = cluster_of
-        labels = l_lab[member]
-    return labels
-
-
-def _split_disconnected(n: int, src: np.ndarray, dst: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Label of each node's connected piece within its cluster (smallest node index)."""
-    parent = np.arange(n)
-
-    def find(x):
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for a, b in zip(src, dst):
-        if a != b and labels[a] == labels[b]:
-            ra, rb = find(a), find(b)
-            if ra != rb:
-                if ra < rb:
-                    parent[rb] = ra
-                else:
-                    parent[ra] = rb
-    return np.array([find(i) for i in range(n)])
-
-
-def _in_group_solver(objective: str, resolution: float, total_weight: float, seed: int,
-                     n_iterations: int, split: bool):
-    """applyInPandas kernel: the whole (bounded) level graph in one group."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = pdf[pdf["kind"] == 0].sort_values("node")
-        ids = nodes["node"].to_numpy(np.int64)
-        n = len(ids)
-        edges = pdf[pdf["kind"] == 1].sort_values(["node", "other"])
-        src = np.searchsorted(ids, edges["node"].to_numpy(np.int64))
-        dst = np.searchsorted(ids, edges["other"].to_numpy(np.int64))
-        w = edges["w"].to_numpy(np.float64)
-        start = nodes["label"].to_numpy(np.int64)
-        strength = nodes["strength"].to_numpy(np.float64)
-        weight_sum = total_weight
-        if split:
-            # the whole graph is here: sum in a fixed order so reruns give equal bits
-            strength = np.bincount(src, weights=w, minlength=n)
-            weight_sum = float(np.sum(w))
-        labels = _louvain_arrays(n, nodes["size"].to_numpy(np.float64), strength, src, dst, w,
-                                 start, objective, resolution, weight_sum, seed, n_iterations)
-        if split:
-            labels = _split_disconnected(n, src, dst, labels)
-        first = {}
-        for i, lab in enumerate(labels):
-            first.setdefault(int(lab), ids[i])
-        return pd.DataFrame({"node": ids,
-                             "label": np.asarray([first[int(x)] for x in labels], dtype=np.int64)})
-    return run
-
-
-def _fits_one_group(n_nodes: int, n_edges: int) -> bool:
-    return n_nodes <= BLOCK_NODES and n_edges <= BLOCK_EDGES
-
-
-def _solve_in_group(nodes: DataFrame, edges: DataFrame, labels: DataFrame, objective: str,
-                    resolution: float, total_weight: float, seed: int, n_iterations: int,
-                    split: bool) -> DataFrame:
-    """Run the bounded level graph in one group; returns (node, label)."""
-    ensure_package(nodes.sparkSession)
-    node_rows = nodes.join(labels, "node").select(
-        F.lit(0).alias("kind"), "node", F.lit(-1).cast("long").alias("other"),
-        F.lit(0.0).alias("w"), F.col("size").cast("double").alias("size"),
-        F.col("strength").cast("double").alias("strength"), F.col("label").cast("long"))
-    edge_rows = edges.select(
-        F.lit(1).alias("kind"), F.col("src").alias("node"), F.col("dst").alias("other"),
-        F.col("weight").alias("w"), F.lit(0.0).alias("size"), F.lit(0.0).alias("strength"),
-        F.lit(-1).cast("long").alias("label"))
-    rows = node_rows.unionByName(edge_rows).withColumn("_g", F.lit(0))
-    solver = _in_group_solver(objective, resolution, total_weight, seed, n_iterations, split)
-    return cut_lineage(rows.groupBy("_g").applyInPandas(solver, SWEEP_SCHEMA))
+            n_nodes = n_subs
+            level_edges = _joined_edges(level_edges, steps[-1])
+            level = _joined_nodes(level, "home")
+        if not steps:                       # the clusters of the iteration before stand
+            break
+        names, clusters, cluster_edges = reduce(_renamed, steps), level, level_edges
+        if iteration + 1 < n_iterations:
+            labels = _renamed(names, level.select("node", F.col("label").alias("name")))
+            base = cut_lineage(base.drop("label").join(labels.withColumnRenamed("name", "label"), "node").select(*NODE))
+    pieces = cut_lineage(components_within(clusters.select("node"), cluster_edges, clusters.select("node", "label"))
+                         .select("node", F.col("piece").alias("name")))
+    merged = _merged(_joined_nodes(clusters.join(pieces, "node"), "name"), _joined_edges(cluster_edges, pieces),
+                     _renamed(names, pieces))
+    smallest = merged.groupBy("name").agg(F.min("node").alias("label"))
+    return merged.join(smallest, "name").select("node", "label")
+
+
+def leiden_runs(nodes: DataFrame, edges: DataFrame, runs: list[tuple[str, float, int]],
+                n_iterations: int = 2) -> DataFrame:
+    """(run, node, label) for several runs over one graph, all in the same Spark steps.
+
+    ``runs`` holds an objective, resolution and seed each; ``run`` is its place in the
+    list. ``nodes`` and ``edges`` are those of ``leiden``.
+    """
+    edges = cut_lineage(edges.filter(F.col("weight").isNotNull()).select("src", "dst", "weight"))
+    weight = float(edges.agg(F.sum("weight")).first()[0] or 0.0)
+    settings = []
+    for run, (objective, resolution, seed) in enumerate(runs):
+        if objective not in OBJECTIVES:
+            raise ValueError(f"unknown objective {objective!r}; expected one of {OBJECTIVES}")
+        if objective == "modularity" and resolution != 1.0:
+            warnings.warn(f"the modularity objective has no resolution; ignoring resolution={resolution}", stacklevel=3)
+            resolution = 1.0
+        lam = resolution / 2 if objective == "cpm" else resolution / weight if weight else 0.0
+        settings.append(F.struct(F.lit(run).cast("long").alias("run"), F.lit(float(lam)).alias("lam"),
+                                 F.lit(seed).cast("long").alias("seed"), F.lit(objective == "cpm").alias("counts")))
+    bits = (len(runs) - 1).bit_length()
+
+    def own(name: str) -> Column:
+        """The node's id in its run."""
+        return F.col(name) * F.lit(2 ** bits) + F.col("run.run")
+
+    strength = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    sized = (nodes.select("node").distinct().join(strength, "node", "left").withColumn("run", F.explode(F.array(*settings)))
+             .select(own("node").alias("node"), "run.lam", "run.seed",
+                     F.when(F.col("run.counts"), 1.0).otherwise(F.coalesce("strength", F.lit(0.0))).alias("a")))
+    spread = (edges.withColumn("run", F.explode(F.array(*settings)))
+              .select(own("src").alias("src"), own("dst").alias("dst"), "weight"))
+    return optimized(sized, spread, n_iterations).select(
+        F.col("node").bitwiseAND(F.lit(2 ** bits - 1)).cast("int").alias("run"),
+        F.shiftright("node", bits).alias("node"), F.shiftright("label", bits).alias("label"))
 
 
 def leiden(nodes: DataFrame, edges: DataFrame, objective: str = "rb",
            resolution: float = 1.0, seed: int = 0, n_iterations: int = 2) -> DataFrame:
     """Cluster the graph; returns (node, label) with connected clusters.
 
-    ``nodes`` has column ``node`` (every graph cell, isolated ones
-    included); ``edges`` (src, dst, weight) stores both directions. Labels
-    are node ids of the cluster's smallest member; use ``cluster_labels``
-    for the '0', '1', ... numbering.
+    ``nodes`` has column ``node`` (every graph cell, isolated ones included); ``edges`` (src,
+    dst, weight) stores both directions. Labels are the smallest member's node id; use
+    ``cluster_labels`` for the '0', '1', ... numbering.
     """
-    if objective not in OBJECTIVES:
-        raise ValueError(f"unknown objective {objective!r}; expected one of {OBJECTIVES}")
-    if objective == "modularity" and resolution != 1.0:
-        warnings.warn("the modularity objective has no resolution; "
-                      f"ignoring resolution={resolution}", stacklevel=2)
-        resolution = 1.0
-    base_edges = cut_lineage(edges.select("src", "dst", F.col("weight").cast("double"))
-                             .filter(F.col("weight").isNotNull()))
-    strength = base_edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    base_nodes = cut_lineage(nodes.select("node").distinct().join(strength, "node", "left")
-                             .select("node", F.lit(1).cast("long").alias("size"),
-                                     F.coalesce(F.col("strength"), F.lit(0.0)).alias("strength")))
-    total_weight = float(base_edges.agg(F.sum("weight")).first()[0] or 0.0)
-    cell_labels = base_nodes.select("node", F.col("node").alias("label"))
-    if _fits_one_group(base_nodes.count(), base_edges.count()):
-        return _solve_in_group(base_nodes, base_edges, cell_labels, objective, resolution,
-                               total_weight, seed, n_iterations, split=True)
-    for iteration in range(n_iterations):
-        level_nodes, level_edges, labels = base_nodes, base_edges, cell_labels
-        member = base_nodes.select(F.col("node").alias("cell"), F.col("node").alias("node"))
-        for level in range(MAX_LEVELS):
-            if level > 0 and _fits_one_group(level_nodes.count(), level_edges.count()):
-                labels = _solve_in_group(level_nodes, level_edges, labels, objective, resolution,
-                                         total_weight, seed + level, 1, split=False)
-                member = cut_lineage(member.join(labels, "node")
-                                     .select("cell", F.col("label").alias("node")))
-                labels = level_nodes.join(member.select("node").distinct(), "node",
-                                          "left_semi").select("node", F.col("node").alias("label"))
-                break
-            labels, moved = _local_moving(level_nodes, level_edges, labels, objective,
-                                          resolution, total_weight, seed, level, iteration)
-            n_clusters = labels.select("label").distinct().count()
-            n_level = level_nodes.count()
-            if n_clusters == n_level:
-                break
-            member = cut_lineage(member.join(labels, "node")
-                                 .select("cell", F.col("label").alias("node")))
-            level_nodes, level_edges, labels = _aggregate(level_nodes, level_edges, labels)
-            if moved == 0 and level > 0:
-                break
-        cell_labels = cut_lineage(member.join(labels, "node")
-                                  .select(F.col("cell").alias("node"), "label"))
-    pieces = components_within(base_nodes.select("node"), base_edges, cell_labels)
-    return pieces.select("node", F.col("piece").alias("label"))
+    return leiden_runs(nodes, edges, [(objective, resolution, seed)], n_iterations).select("node", "label")

@@ -8,6 +8,7 @@ streams) write below the shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from sparkcell.operators.agreement import adjusted_rand_index
 from sparkcell.operators.axes import axis_positions, cell_vectors, feature_table, resolve_axis_ids
 from sparkcell.operators.cell_lists import (cell_list_problems, kept_cells, read_cell_list,
                                             resolve_cell_list)
-from sparkcell.operators.clusters import (cluster_connectivity, cluster_mean_scores,
+from sparkcell.operators.clusters import (cluster_connectivity, cluster_graph, cluster_mean_scores,
                                           partition_quality, sample_composition)
 from sparkcell.operators.connectivities import (connectivities_gauss, connectivities_umap,
                                                  neighbor_graph)
@@ -30,6 +31,7 @@ from sparkcell.operators.graph import connected_components
 from sparkcell.operators.graph_checks import check_graph
 from sparkcell.operators.ingest import (count_entries, layered_entries, merge_counts,
                                         quarantine_counts, read_count_matrix, require_layer)
+from sparkcell.operators.leiden import leiden_runs
 from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long
@@ -443,44 +445,47 @@ def cluster_composition(spark: SparkSession, base: str) -> DataFrame:
                               _t(spark, base).cell_barcodes)
 
 
+def cluster_links(spark: SparkSession, base: str) -> DataFrame:
+    """Links between the RB clusters against chance, and what merging any two would gain."""
+    res, nb = _clusters(spark, base)
+    labels = res.clusters.select(F.col("cell_idx").alias("node"), "cluster")
+    return cluster_graph(nb.graph.select("src", "dst", "weight"), labels)
+
+
+def _cluster_runs(spark: SparkSession, base: str, runs: list[tuple[str, float, int]]):
+    """The umap graph's edges, and (run, node, cluster) of several clusterings made together."""
+    nb = _neighbors(spark, base, "umap")
+    edges = nb.graph.filter(F.col("weight").isNotNull()).select("src", "dst", "weight")
+    found = leiden_runs(nb.cells.select(F.col("cell_idx").alias("node")), edges, runs)
+    return edges, cut_lineage(found.select("run", "node", F.col("label").alias("cluster")))
+
+
 def resolution_sweep(spark: SparkSession, base: str,
                      resolutions=(0.25, 0.5, 1.0, 2.0, 4.0)) -> DataFrame:
     """Cluster counts and objective values of RB clusterings at several resolutions."""
-    nb = _neighbors(spark, base, "umap")
-    edges = nb.graph.select("src", "dst", "weight")
-    out = None
-    for r in resolutions:
-        res, _ = _clusters(spark, base, resolution=r, nb=nb)
-        labels = res.clusters.select(F.col("cell_idx").alias("node"), "cluster")
-        q = partition_quality(edges, labels, r).groupBy().pivot(
+    edges, found = _cluster_runs(spark, base, [("rb", float(r), SEED) for r in resolutions])
+    rows = []
+    for run, resolution in enumerate(resolutions):
+        labels = found.filter(F.col("run") == run).select("node", "cluster")
+        quality = partition_quality(edges, labels, resolution).groupBy("resolution").pivot(
             "objective", ["modularity", "rb", "cpm"]).agg(F.first("value"))
-        sizes = res.clusters.groupBy("cluster").count().agg(
-            F.count(F.lit(1)).alias("n_clusters"), F.max("count").alias("largest_cluster"))
-        row = (q.withColumn("_k", F.lit(1)).join(sizes.withColumn("_k", F.lit(1)), "_k")
-               .select(F.lit(float(r)).alias("resolution"),
-                       F.col("n_clusters").cast("long"), F.col("largest_cluster").cast("long"),
-                       "modularity", F.col("rb").alias("rb_quality"),
-                       F.col("cpm").alias("cpm_quality")))
-        row = cut_lineage(row)
-        out = row if out is None else out.unionByName(row)
-    return out
+        sizes = labels.groupBy("cluster").count().agg(F.count(F.lit(1)).alias("n_clusters"),
+                                                      F.max("count").alias("largest_cluster"))
+        rows.append(quality.join(sizes.withColumn("resolution", F.lit(float(resolution))), "resolution")
+                    .select("resolution", "n_clusters", "largest_cluster", "modularity",
+                            F.col("rb").alias("rb_quality"), F.col("cpm").alias("cpm_quality")))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def seed_agreement(spark: SparkSession, base: str, seeds=(0, 1, 2)) -> DataFrame:
     """Pairwise agreement (adjusted Rand index) of RB clusterings with different seeds."""
-    nb = _neighbors(spark, base, "umap")
-    runs = {}
-    for s in seeds:
-        res, _ = _clusters(spark, base, seed=s, nb=nb)
-        runs[s] = cut_lineage(res.clusters.select("cell_idx", "cluster"))
-    out = None
-    for i, a in enumerate(seeds):
-        for b in seeds[i + 1:]:
-            row = adjusted_rand_index(runs[a], runs[b]).select(
-                F.lit(a).cast("long").alias("seed_a"), F.lit(b).cast("long").alias("seed_b"), "*")
-            row = cut_lineage(row)
-            out = row if out is None else out.unionByName(row)
-    return out
+    _, found = _cluster_runs(spark, base, [("rb", 1.0, seed) for seed in seeds])
+    runs = [found.filter(F.col("run") == run).select(F.col("node").alias("cell_idx"), "cluster")
+            for run in range(len(seeds))]
+    rows = [adjusted_rand_index(runs[i], runs[j])
+            .select(F.lit(seeds[i]).cast("long").alias("seed_a"), F.lit(seeds[j]).cast("long").alias("seed_b"), "*")
+            for i in range(len(seeds)) for j in range(i + 1, len(seeds))]
+    return reduce(DataFrame.unionByName, rows)
 
 
 # --- the whole chain --------------------------------------------------------------

@@ -16,11 +16,18 @@ PROJECT_TABLES = ["umi_counts", "cell_barcodes", "gene_annotations", "cell_lists
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", "sparkcell-tests", shuffle_partitions=8)
+    session = build_session("local[*]", "sparkcell-tests", shuffle_partitions=8, spark__driver__memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
+@pytest.fixture(autouse=True, scope="module")
+def released(spark):
+    """Frames that a module's jobs cached don't pile up over the whole run."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkcell.operators.clusters import cluster_labels, partition_quality
+from sparkcell.operators.clusters import cluster_connectivity, cluster_graph, cluster_labels, partition_quality
 from sparkcell.operators.connectivities import connectivities_umap
 from sparkcell.operators.graph import connected_components
 from sparkcell.operators.graph_checks import check_graph
-from sparkcell.operators.leiden import leiden
+from sparkcell.operators.leiden import leiden, leiden_runs
 from sparkcell.operators.neighbors import knn_exact
 from sparkcell.plans import stages
 from sparkcell.session import scratch_path
@@ -74,13 +74,43 @@ def test_planted_groups_recovered(spark, objective):
     assert labels.nunique() == 7          # the isolated node is its own cluster
 
 
-def test_distributed_sweeps_recover_planted_groups(spark, monkeypatch):
+def test_clusters_do_not_depend_on_block_size(spark, monkeypatch):
     import sparkcell.operators.leiden as L
     monkeypatch.setattr(L, "BLOCK_NODES", 8)
     nodes, edges = _planted(spark, n_groups=4)
     labels = L.leiden(nodes, edges, "rb", 1.0, 0).toPandas().set_index("node")["label"]
-    for g in range(4):
-        assert labels[list(range(g * 5, g * 5 + 5))].nunique() == 1
+    assert labels.to_dict() == {i: i // 5 * 5 for i in range(21)}
+
+
+def test_runs_over_one_graph_match_single_ones_and_leave_no_gain(spark):
+    rng = np.random.default_rng(8)
+    pairs = {(int(a), int(b)) for a, b in rng.integers(0, 120, (500, 2)) if a < b and (a % 4 == b % 4 or a % 7 == 0)}
+    weights = [(a, b, float(rng.random()) + 0.01) for a, b in sorted(pairs)]
+    edges = spark.createDataFrame(weights + [(b, a, w) for a, b, w in weights], "src long, dst long, weight double")
+    nodes = spark.createDataFrame([(i,) for i in range(120)], "node long")
+    runs = leiden_runs(nodes, edges, [("rb", 1.0, 0), ("rb", 3.0, 5), ("cpm", 0.2, 0)]).toPandas()
+    assert runs.groupby("run")["node"].nunique().tolist() == [120] * 3
+    single = leiden(nodes, edges, "rb", 1.0, 0).toPandas()
+    labels = spark.createDataFrame(single.astype("int64").assign(cluster=lambda d: d.label.astype(str))[["node", "cluster"]])
+    links = cluster_graph(edges, labels).toPandas()
+    assert len(links) and (links.merge_gain <= 1e-9).all()
+    assert (links.cluster_a.astype(int) < links.cluster_b.astype(int)).all()
+    a = np.zeros((120, 120))
+    for s, d, w in weights:
+        a[s, d] = a[d, s] = w
+    k, label = a.sum(1), single.set_index("node")["label"].reindex(range(120)).to_numpy()
+    row = links.iloc[0]
+    in_a, in_b = label == int(row.cluster_a), label == int(row.cluster_b)
+    np.testing.assert_allclose(row.weight, 2 * a[np.ix_(in_a, in_b)].sum())
+    np.testing.assert_allclose(row.expected, 2 * k[in_a].sum() * k[in_b].sum() / a.sum())
+    np.testing.assert_allclose(row.merge_gain, (row.weight - row.expected) / a.sum())
+    assert (cluster_connectivity(edges, labels).toPandas().n_pieces == 1).all()
+
+
+def test_modularity_ignores_a_resolution_with_a_warning(spark):
+    nodes, edges = _planted(spark, n_groups=2)
+    with pytest.warns(UserWarning, match="resolution"):
+        leiden(nodes, edges, "modularity", 2.0)
 
 
 def test_quality_independent_of_names(spark):
