@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,18 @@ def axis_positions(axis: DataFrame, idx_col: str, id_col: str, prefix: str) -> D
         .alias("id"))
 
 
+def chosen_ids(axis: DataFrame, idx_col: str, lists: Sequence[str], prefix: str) -> DataFrame:
+    """(idx, pos, id) from the first of ``lists`` that the stored axis has as a column.
+
+    The choice is for the whole axis, so a null entry of the chosen list becomes
+    ``prefix`` and its position even if another list has an id there. An axis with none
+    of the lists is numbered throughout.
+    """
+    found = next((name for name in lists if name in axis.columns), None)
+    ids = axis if found else axis.withColumn("no_id", F.lit(None).cast("string"))
+    return axis_positions(ids, idx_col, found or "no_id", prefix)
+
+
 def resolve_axis_ids(cells: DataFrame, genes: DataFrame) -> DataFrame:
     """Both axes as (axis, idx, pos, id) with the ``cell_`` / ``gene_`` fallbacks."""
     cell_axis = axis_positions(cells, "cell_idx", "cell_id", "cell_")

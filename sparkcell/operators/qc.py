@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkcell.functions.text import strip_whitespace
 
 LATE_SECONDS = 7 * 24 * 3600
 
@@ -49,3 +52,29 @@ def late_rows_by_sample(raw: DataFrame, late_seconds: int = LATE_SECONDS) -> Dat
                  F.max("loaded_at").alias("last_loaded_at"))
             .select("sample_id", "n_rows", F.col("n_late").cast("long"),
                     (F.col("n_late") / F.col("n_rows")).alias("late_share"), "last_loaded_at"))
+
+
+def cell_list_reasons(figures: DataFrame, cells: DataFrame, n_deviations: float = 5.0) -> DataFrame:
+    """Why each cell stays off the kept-cell list: its first reason, or null for a cell to keep.
+
+    ``empty`` cells have no genes; an ``unlistable_id`` would not read back as this one
+    cell; an ``outlier`` lies more than ``n_deviations`` median deviations from its library's
+    median, in the logarithm of its total or of its genes. ``figures`` are those of
+    ``cell_qc_metrics``. Medians are exact; they hold one entry per different total, not per cell.
+    """
+    logs = {"log_total": F.log1p("total_counts"), "log_genes": F.log1p("n_genes")}
+    table = figures.select("cell_idx", "sample_id", "total_counts", "n_genes").withColumns(logs)
+    filled = table.filter(F.col("n_genes") > 0)
+    medians = filled.groupBy("sample_id").agg(*(F.median(c).alias(f"{c}_m") for c in logs))
+    spreads = (filled.join(medians, "sample_id").groupBy("sample_id")
+               .agg(*(F.median(F.abs(F.col(c) - F.col(f"{c}_m"))).alias(f"{c}_d") for c in logs)))
+    far = reduce(Column.__or__, (F.abs(F.col(c) - F.col(f"{c}_m")) > n_deviations * F.col(f"{c}_d") + 1e-9 for c in logs))
+    shared = cells.groupBy("cell_id").agg(F.count(F.lit(1)).alias("holders"))
+    bare = strip_whitespace("cell_id")
+    unlistable = ((bare == "") | (bare != F.col("cell_id")) | F.col("cell_id").rlike(r"[\n\r]")
+                  | (F.coalesce("holders", F.lit(2)) > 1))
+    return (table.join(cells.select("cell_idx", "cell_id"), "cell_idx").join(shared, "cell_id", "left")
+            .join(medians, "sample_id", "left").join(spreads, "sample_id", "left")
+            .select("cell_idx", "cell_id", "sample_id", "total_counts", "n_genes",
+                    F.when(F.col("n_genes") == 0, "empty").when(unlistable, "unlistable_id")
+                    .when(far, "outlier").alias("reason")))

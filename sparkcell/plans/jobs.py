@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkcell.functions.lineage import cut_lineage
 from sparkcell.operators import features as feat
 from sparkcell.operators.agreement import adjusted_rand_index
-from sparkcell.operators.axes import axis_positions, cell_vectors, feature_table, resolve_axis_ids
+from sparkcell.operators.axes import axis_positions, cell_vectors, chosen_ids, feature_table, resolve_axis_ids
 from sparkcell.operators.cell_lists import (cell_list_problems, kept_cells, read_cell_list,
                                             resolve_cell_list)
 from sparkcell.operators.clusters import (cluster_connectivity, cluster_graph, cluster_mean_scores,
@@ -35,17 +35,18 @@ from sparkcell.operators.leiden import leiden_runs
 from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long
-from sparkcell.operators.qc import cell_qc_metrics, gene_detection_stats, late_rows_by_sample
-from sparkcell.operators.validate import pca_submission_summary, validate_pca_submissions
+from sparkcell.operators.qc import cell_list_reasons, cell_qc_metrics, gene_detection_stats, late_rows_by_sample
+from sparkcell.operators.validate import exported_texts, pca_submission_summary, validate_pca_submissions
 from sparkcell.plans import stages
 from sparkcell.plans.chain import ChainParams, run_chain
 from sparkcell.session import scratch_path, work_dir
+from sparkcell.sources.cell_list_io import write_cell_list
 from sparkcell.sources.csc import (csc_blocks_to_entries, matrix_to_csc_blocks, read_csc,
                                    write_csc)
 from sparkcell.sources.fs import exists, fingerprint
 from sparkcell.sources.graph_io import read_graph, write_graph
 from sparkcell.sources.tables import Tables
-from sparkcell.sources.tsv import read_vectors_tsv, write_vectors_tsv
+from sparkcell.sources.tsv import read_matrix_texts, read_vectors_tsv, write_matrix_texts, write_vectors_tsv
 from sparkcell.streaming.arrivals import hourly_arrivals, stream_arrival_partials
 from sparkcell.streaming.ingest import (current_counts, daily_changes, running_cell_totals,
                                         running_gene_moments, stream_counts)
@@ -103,6 +104,20 @@ def axis_ids(spark: SparkSession, base: str) -> DataFrame:
     return resolve_axis_ids(t.cell_barcodes, t.gene_annotations)
 
 
+def stored_matrix_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of three stored matrices over the same axes: with several id lists, with one, and with none."""
+    t = _t(spark, base)
+    genes = t.gene_annotations.select("gene_idx", F.col("gene_id").alias("feature_ids"), F.col("gene_name").alias("genes"))
+    cells = t.cell_barcodes.select("cell_idx", F.col("cell_id").alias("barcodes"))
+    matrices = {"both": (genes, cells), "genes": (genes.drop("feature_ids"), cells),
+                "bare": (genes.select("gene_idx"), cells.select("cell_idx"))}
+    axes = [chosen_ids(axis, key, lists, prefix).select(F.lit(matrix).alias("matrix"), F.lit(name).alias("axis"), "pos", "id")
+            for matrix, pair in matrices.items()
+            for axis, (name, key, lists, prefix) in zip(pair, (("gene", "gene_idx", ("feature_ids", "genes"), "gene_"),
+                                                               ("cell", "cell_idx", ("barcodes",), "cell_")))]
+    return reduce(DataFrame.unionByName, axes)
+
+
 def gene_features(spark: SparkSession, base: str) -> DataFrame:
     """Feature annotation written with a normalised matrix."""
     return feature_table(_t(spark, base).gene_annotations)
@@ -161,6 +176,16 @@ def cell_list_problem_lines(spark: SparkSession, base: str) -> DataFrame:
     return cell_list_problems(t.cell_lists, t.cell_barcodes)
 
 
+def built_cell_list(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell with its reason to stay off the kept-cell list; the others' ids are written as one."""
+    reasons = cell_list_reasons(cell_qc(spark, base), _t(spark, base).cell_barcodes)
+    out = scratch_path(spark, "cell-list")
+    reasons.write.parquet(f"{out}/reasons")
+    reasons = spark.read.parquet(f"{out}/reasons")
+    write_cell_list(reasons.filter("reason IS NULL"), f"{out}/list")
+    return reasons
+
+
 # --- normalisation and gene selection ---------------------------------------------
 
 def scaled_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -572,6 +597,16 @@ def pca_summaries(spark: SparkSession, base: str) -> DataFrame:
     return pca_submission_summary(t.pca_submissions, t.pca_submission_rows)
 
 
+def exported_results(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid result written as text, scores as PC1 .. PCk and loadings as dim_1 .. dim_k, and read back."""
+    t = _t(spark, base)
+    components = F.transform(F.sequence(F.lit(1), F.col("k")), lambda i: F.concat(F.lit("PC"), i.cast("string")))
+    rows, headers = exported_texts(t.pca_submissions, t.pca_submission_rows, {"embedding": components})
+    out = scratch_path(spark, "pca-export")
+    write_matrix_texts(rows, headers, out)
+    return read_matrix_texts(spark, out)
+
+
 # --- streams ----------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, base: str, name: str, tables: list[str]) -> tuple[str, str]:

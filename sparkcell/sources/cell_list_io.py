@@ -19,3 +19,9 @@ def read_cell_list_lines(spark: SparkSession, path: str, list_name: str) -> Data
             .select(F.lit(list_name).alias("list_name"),
                     F.monotonically_increasing_id().alias("line_no"),
                     F.col("value").alias("line")))
+
+
+def write_cell_list(cells: DataFrame, path: str, order_col: str = "cell_idx") -> None:
+    """Write ``cell_id`` of every row as gzip text, one per line; part files follow the order."""
+    (cells.repartitionByRange(order_col).sortWithinPartitions(order_col).select(F.col("cell_id").alias("value"))
+     .write.mode("overwrite").option("compression", "gzip").text(path))
