@@ -123,7 +123,8 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", t
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        word_count(text_col).alias("size"))
     plan = mixing_plan(rows.select("id", "source", "size"), weights, max_repeats)
-    times = F.col("copies") + F.when(_place("id") < F.col("threshold"), 1).otherwise(0)
+    # Where whole copies meet the target, documents without words could lie below the threshold too.
+    times = F.least(F.col("copies") + F.when(_place("id") < F.col("threshold"), 1).otherwise(0), F.lit(max_repeats))
     return _by_source(rows, plan).select("row", "size", "source_size", "target", times.cast("int").alias("times"))
 
 
