@@ -19,32 +19,38 @@ from sparkcell.llm.tables import read_table, stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents below the toxicity threshold, by a lexicon learned from the labels."""
+    """Documents below the toxicity threshold, by a lexicon learned from the labels; null and empty texts too."""
     labels = read_table(spark, folder, "labels").filter(~toxicity.held_out())
     out = toxicity.scored(docs, toxicity.learn_lexicon(docs, labels))
     return out.filter(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, each without the lines that one with a smaller id has; ``n_chars`` follows the text."""
+    """All documents, each without the lines that one with a smaller id has; ``n_chars`` follows the text.
+
+    A document that would lose more than half of its text is a copy rather than one with
+    boilerplate. It stays whole, so that the next stage can recognise and drop it, instead of
+    leaving a fragment. Null and empty texts stay as they are.
+    """
     out = line_dedup.drop_shared_lines(docs)
-    new = {"text": F.when(F.col("row.text").isNotNull(), F.col("kept")),
-           "n_chars": F.when(F.col("n_dropped") > 0, F.length("kept")).otherwise(F.col("row.n_chars")).cast("long")}
+    cut = (F.col("n_dropped") > 0) & (2 * F.length("kept") >= F.length("row.text"))
+    new = {"text": F.when(cut, F.col("kept")).otherwise(F.col("row.text")),
+           "n_chars": F.when(cut, F.length("kept")).otherwise(F.col("row.n_chars")).cast("long")}
     return out.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies. Null and empty texts are no copies of anything."""
     return ngram_join.one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, none to three times."""
+    """Documents as often as the mix takes them, none to three times; null and empty texts add no words to it."""
     return mixing.repeated(mixing.mixed(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their SentencePiece ids."""
+    """The documents with their SentencePiece ids; a null or empty text has none."""
     return sentence_pieces.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
