@@ -32,6 +32,7 @@ from sparkcell.operators.graph_checks import check_graph
 from sparkcell.operators.ingest import (count_entries, layered_entries, merge_counts,
                                         quarantine_counts, read_count_matrix, require_layer)
 from sparkcell.operators.leiden import leiden_runs
+from sparkcell.operators.markers import cluster_markers
 from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long
@@ -58,7 +59,7 @@ N_COMPONENTS = 50
 SEED = 0
 # Bumped whenever a stream state, sink or stage layout changes: a checkpoint only
 # resumes the query that wrote it, and a run folder only the chain that wrote it.
-RUN_LAYOUT = 4
+RUN_LAYOUT = 5
 CHAIN_TABLES = ["umi_counts", "cell_barcodes", "gene_annotations", "cell_lists"]
 
 
@@ -543,6 +544,15 @@ def cluster_score_means(spark: SparkSession, base: str) -> DataFrame:
     return cluster_mean_scores(scores, res.clusters.select("cell_idx", "cluster"))
 
 
+def chain_cluster_markers(spark: SparkSession, base: str) -> DataFrame:
+    """The genes that set each cluster of the whole chain apart, ranked within the cluster."""
+    t = _t(spark, base)
+    run_dir = scratch_path(spark, "chain")
+    res = run_chain(spark, t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists, run_dir)
+    values = spark.read.parquet(f"{run_dir}/normalize/normalized/entries")
+    return cluster_markers(values, res.clusters.select("cell_idx", "cluster"), t.gene_annotations)
+
+
 # --- round trips ------------------------------------------------------------------
 
 def csc_blocks(spark: SparkSession, base: str) -> DataFrame:
