@@ -200,8 +200,7 @@ def repeated_windows(texts: pa.Array, copies: np.ndarray, span: int) -> pa.Array
     equal = common_prefixes(data, order, span) >= span
     repeated = np.zeros(len(data) + 2, bool)
     repeated[1 + order[:-1][equal]] = repeated[1 + order[1:][equal]] = True
-    counts = np.diff(offsets) * (copies > 1)
-    repeated[1:-1] |= (np.repeat(copies > 1, np.diff(offsets))) & wanted if counts.any() else False
+    repeated[1:-1] |= np.repeat(copies > 1, np.diff(offsets)) & wanted
     edges = np.diff(repeated.astype(np.int8))
     first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
     text = np.searchsorted(offsets, first, "right") - 1
@@ -356,8 +355,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``row`` is a struct of the id and the columns of ``keep``. ``kept`` has the text's
     UTF-8 bytes without every byte in a string of ``span`` bytes that starts elsewhere too, in
     the same text or another; a cut may fall inside a character. Nothing keeps a first
-    copy. A null text is empty and stays so, and so do texts shorter than ``span``
-    stay whole. A row that occurs twice is a repeat of itself, whether or not it has an id.
+    copy. A null text counts as empty, and texts shorter than ``span`` stay whole. A row that occurs twice is a repeat of itself, whether or not it has an id.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     keyed = docs.select(F.struct(id_col, *keep).alias("row"), text.alias("text"),
