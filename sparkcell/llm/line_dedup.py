@@ -8,7 +8,8 @@ One pass explodes each document's lines into (key hash, document, position)
 and counts distinct documents per hash; partial aggregation leaves one row per
 task for a line that a third of the corpus holds. Joining the shared hashes back
 gives each document's positions to drop, and the text is put together again by
-position. The join has a unique side, so Spark can split a hot key's rows.
+position. The few hashes that hold much of the table are joined without bringing
+their lines together in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcell.llm.tables import read_table
+from sparkcell.llm.skew import join_per_key
+from sparkcell.llm.tables import read_table, stored
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,11 +44,13 @@ def shared_line_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .filter(F.length("key") >= min_chars)
              .select("id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     holders = lines.groupBy("h1", "h2").agg(F.min("id").alias("keeper"), F.max("id").alias("last"),
+                                            F.count(F.lit(1)).alias("held"),
                                             *([] if min_docs <= 2 else [F.count_distinct("id").alias("n")]))
     shared = holders.filter(F.col("keeper") != F.col("last"))
     if min_docs > 2:
         shared = shared.filter(F.col("n") >= min_docs)
-    dropped = (lines.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"])
+    shared = stored(shared.select("h1", "h2", "keeper", "held"), "shared-lines")
+    dropped = (join_per_key(lines, shared, ["h1", "h2"], count="held", spread="id")
                .filter(F.col("id") != F.col("keeper")))
     return dropped.groupBy("id", "text_hash").agg(F.collect_set("pos").alias("positions"))
 
