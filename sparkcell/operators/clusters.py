@@ -111,3 +111,18 @@ def cluster_graph(edges: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("a").cast("string").alias("cluster_a"), F.col("b").cast("string").alias("cluster_b"), "weight",
                     "expected", (F.col("weight") / F.col("expected")).alias("link_ratio"),
                     ((F.col("weight") - F.col("expected")) / F.lit(float(total))).alias("merge_gain")))
+
+
+def voted_clusters(neighbors: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(cell_idx, cluster, share, nearest_distance): each source's most frequent cluster among its neighbours.
+
+    ``neighbors`` has (src, dst, distance) and ``clusters`` (cell_idx, cluster) with number
+    labels, one row per cell. Ties go to the lowest number; ``share`` is the winner's part of the votes.
+    """
+    votes = (neighbors.join(clusters.select(F.col("cell_idx").alias("dst"), "cluster"), "dst")
+             .groupBy("src", "cluster").agg(F.count(F.lit(1)).alias("n"), F.min("distance").alias("distance")))
+    winner = F.max(F.struct("n", (-F.col("cluster").cast("long")).alias("order"), "cluster"))
+    return (votes.groupBy("src")
+            .agg(winner.alias("won"), F.sum("n").alias("votes"), F.min("distance").alias("nearest_distance"))
+            .select(F.col("src").alias("cell_idx"), "won.cluster", (F.col("won.n") / F.col("votes")).alias("share"),
+                    "nearest_distance"))

@@ -26,7 +26,7 @@ from sparkcell.session import ensure_package
 
 DEFAULT_K = 15
 EXACT_LIMIT = 8192        # exact search below this many points
-QUERY_CHUNK = 256         # query rows per NumPy distance tile
+TILE_NUMBERS = 1 << 23    # numbers in one NumPy distance tile (64 MB), whatever the vectors' width
 BLOCK_ROWS = 4096         # points per block in the exact search
 CHUNK_ROWS = 256          # points per chunk in the approximate search
 EDGE_SCHEMA = "src long, dst long, distance double"
@@ -43,16 +43,18 @@ def euclidean(a: F.Column, b: F.Column) -> F.Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
 
 
-def _local_topk(q_ids, q_vecs, r_ids, r_vecs, m):
-    """Top-m (distance, dst) per query among the candidates, self excluded by id."""
+def _local_topk(q_ids, q_vecs, r_ids, r_vecs, m, skip_self=True):
+    """Top-m (distance, dst) per query among the candidates; with ``skip_self`` none of its own id."""
     out_src, out_dst, out_d = [], [], []
     if len(r_ids) == 0 or m <= 0:
         return out_src, out_dst, out_d
-    for start in range(0, len(q_ids), QUERY_CHUNK):
-        qi = q_ids[start:start + QUERY_CHUNK]
-        diff = q_vecs[start:start + QUERY_CHUNK, None, :] - r_vecs[None, :, :]
+    chunk = max(1, TILE_NUMBERS // max(1, r_vecs.size))
+    for start in range(0, len(q_ids), chunk):
+        qi = q_ids[start:start + chunk]
+        diff = q_vecs[start:start + chunk, None, :] - r_vecs[None, :, :]
         dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        dist[qi[:, None] == r_ids[None, :]] = np.inf
+        if skip_self:
+            dist[qi[:, None] == r_ids[None, :]] = np.inf
         take = min(m, len(r_ids))
         for row in range(len(qi)):
             d = dist[row]
@@ -91,31 +93,48 @@ def knn_exact(points: DataFrame, k: int = DEFAULT_K, n_points: int | None = None
     dst; other points at distance 0 are kept; a point is never its own
     neighbour.
     """
-    ensure_package(points.sparkSession)
     n = points.count() if n_points is None else n_points
-    k = effective_k(k, n)
-    m = k - 1
-    n_blocks = max(1, math.ceil(n / block_rows))
-    blocked = points.withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    all_blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<long>")
-    queries = blocked.select("id", "vector", F.col("_b").alias("qb"),
-                             F.explode(all_blocks).alias("rb"))
-    refs = blocked.select("id", "vector", F.explode(all_blocks).alias("qb"),
-                          F.col("_b").alias("rb"))
+    return _block_search(points, points, n, n, effective_k(k, n) - 1, block_rows, skip_self=True)
+
+
+def nearest_known(queries: DataFrame, known: DataFrame, k: int = DEFAULT_K,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``k`` nearest ``known`` points of each query, exactly: (src, rank, dst, distance).
+
+    Both tables hold (id long, vector array<double>) with ids of their own. Ties go to the
+    smaller dst. With fewer than ``k`` known points each query gets all of them.
+    """
+    return _block_search(queries, known, queries.count(), known.count(), k, block_rows, skip_self=False)
+
+
+def _block_search(queries: DataFrame, refs: DataFrame, n_queries: int, n_refs: int, m: int,
+                  block_rows: int, skip_self: bool) -> DataFrame:
+    """The best ``m`` of ``refs`` per query, each block of queries meeting each block of ``refs`` in a group."""
+    spark = queries.sparkSession
+    ensure_package(spark)
+    query_blocks, ref_blocks = (max(1, math.ceil(n / block_rows)) for n in (n_queries, n_refs))
+
+    def numbers(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+
+    def block(n: int) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n))
 
     def pair(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         src, dst, dist = _local_topk(q["id"].to_numpy(np.int64), _stack(q["vector"]),
-                                     r["id"].to_numpy(np.int64), _stack(r["vector"]), m)
+                                     r["id"].to_numpy(np.int64), _stack(r["vector"]), m, skip_self)
         return pd.DataFrame({"src": np.asarray(src, dtype=np.int64),
                              "dst": np.asarray(dst, dtype=np.int64),
                              "distance": np.asarray(dist, dtype=np.float64)})
 
-    n_pairs = max(1, min(n_blocks * n_blocks,
-                         4 * points.sparkSession.sparkContext.defaultParallelism))
-    queries = queries.repartition(n_pairs, "qb", "rb")
-    refs = refs.repartition(n_pairs, "qb", "rb")
-    local = (queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb"))
-             .applyInPandas(pair, EDGE_SCHEMA))
+    n_pairs = max(1, min(query_blocks * ref_blocks, 4 * spark.sparkContext.defaultParallelism))
+    # Aliases keep the two sides' columns apart where both come from one table.
+    own = [F.col(c).alias(c) for c in ("id", "vector")]
+    left = (queries.select(*own, block(query_blocks).alias("qb"), numbers(ref_blocks).alias("rb"))
+            .repartition(n_pairs, "qb", "rb"))
+    right = (refs.select(*own, numbers(query_blocks).alias("qb"), block(ref_blocks).alias("rb"))
+             .repartition(n_pairs, "qb", "rb"))
+    local = left.groupBy("qb", "rb").cogroup(right.groupBy("qb", "rb")).applyInPandas(pair, EDGE_SCHEMA)
     return _top_per_src(local, m)
 
 

@@ -22,7 +22,7 @@ from sparkcell.operators.axes import axis_positions, cell_vectors, chosen_ids, f
 from sparkcell.operators.cell_lists import (cell_list_problems, kept_cells, read_cell_list,
                                             resolve_cell_list)
 from sparkcell.operators.clusters import (cluster_connectivity, cluster_graph, cluster_mean_scores,
-                                          partition_quality, sample_composition)
+                                          partition_quality, sample_composition, voted_clusters)
 from sparkcell.operators.connectivities import (connectivities_gauss, connectivities_umap,
                                                  neighbor_graph)
 from sparkcell.operators.embedding import (as_points, dense_points, embedding_entries,
@@ -33,7 +33,7 @@ from sparkcell.operators.ingest import (count_entries, layered_entries, merge_co
                                         quarantine_counts, read_count_matrix, require_layer)
 from sparkcell.operators.leiden import leiden_runs
 from sparkcell.operators.markers import cluster_markers
-from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall
+from sparkcell.operators.neighbors import effective_k, knn_approx, knn_exact, knn_recall, nearest_known
 from sparkcell.operators.normalize import normalize_log1p, normalize_total
 from sparkcell.operators.pca import pca_scores, positioned_vectors, scores_long
 from sparkcell.operators.qc import cell_list_reasons, cell_qc_metrics, gene_detection_stats, late_rows_by_sample
@@ -304,8 +304,12 @@ def randomized_pca_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 def projected_new_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cells outside the kept list placed in the fitted PCA space."""
+    return scores_long(_new_cell_scores(spark, base, _pca(spark, base)))
+
+
+def _new_cell_scores(spark: SparkSession, base: str, fit: stages.PCAResult) -> DataFrame:
+    """(cell_idx, scores) of every cell outside the kept list, those without counts included."""
     t = _t(spark, base)
-    fit = _pca(spark, base)
     kept = kept_cells(t.cell_lists, t.cell_barcodes, "qc_pass").select("cell_idx")
     new_cells = t.cell_barcodes.select("cell_idx").join(kept, "cell_idx", "left_anti")
     counts = count_entries(t.umi_counts, t.cell_barcodes, t.gene_annotations)
@@ -315,7 +319,7 @@ def projected_new_cells(spark: SparkSession, base: str) -> DataFrame:
                                   "gene_idx long, gene_id string")
     cut = new_entries.join(F.broadcast(genes.select("gene_idx")), "gene_idx", "left_semi")
     vectors = positioned_vectors(cut, new_cells, genes)
-    return scores_long(pca_scores(vectors, fit.model))
+    return pca_scores(vectors, fit.model)
 
 
 # --- neighbours -------------------------------------------------------------------
@@ -553,6 +557,24 @@ def chain_cluster_markers(spark: SparkSession, base: str) -> DataFrame:
     return cluster_markers(values, res.clusters.select("cell_idx", "cluster"), t.gene_annotations)
 
 
+def assigned_new_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Every cell outside the kept list with the cluster most common among its nearest kept cells.
+
+    The kept cells are clustered as in the whole chain. New cells are placed in the same
+    PCA space and only look up their neighbours there, so they change no label.
+    """
+    fit = _pca(spark, base)
+    known = fit.embedding()
+    points = known.select(F.col("cell_idx").alias("id"), "vector")
+    nb = stages.neighbors_from_points(points, known.select("cell_idx", "cell_id"), K, "umap", SEED)
+    clusters = stages.cluster_job(nb.graph, nb.cells, 1.0, SEED).clusters
+    new = cut_lineage(_new_cell_scores(spark, base, fit).select(F.col("cell_idx").alias("id"), F.col("scores").alias("vector")))
+    ids = (axis_positions(_t(spark, base).cell_barcodes, "cell_idx", "cell_id", "cell_")
+           .select(F.col("idx").alias("cell_idx"), F.col("id").alias("cell_id")))
+    return (voted_clusters(nearest_known(new, points, K), clusters).join(ids, "cell_idx")
+            .select("cell_idx", "cell_id", "cluster", "share", "nearest_distance"))
+
+
 # --- round trips ------------------------------------------------------------------
 
 def csc_blocks(spark: SparkSession, base: str) -> DataFrame:
