@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkcell.functions.lineage import cut_lineage
@@ -126,3 +126,22 @@ def voted_clusters(neighbors: DataFrame, clusters: DataFrame) -> DataFrame:
             .agg(winner.alias("won"), F.sum("n").alias("votes"), F.min("distance").alias("nearest_distance"))
             .select(F.col("src").alias("cell_idx"), "won.cluster", (F.col("won.n") / F.col("votes")).alias("share"),
                     "nearest_distance"))
+
+
+def pseudobulk(entries: DataFrame, clusters: DataFrame, samples: DataFrame, genes: DataFrame) -> DataFrame:
+    """Raw counts summed by cluster and library: one row per profile and gene with an entry in it.
+
+    ``entries`` has (cell_idx, gene_idx, value), ``clusters`` (cell_idx, cluster) and ``samples``
+    (cell_idx, sample_id), both with one row per cell, and ``genes`` (gene_idx, gene_id).
+    ``n_cells`` also counts cells without entries. ``per_million`` is the gene's part of the profile's sum, null where that sum is zero.
+    """
+    profile = ["cluster", "sample_id"]
+    cells = clusters.select("cell_idx", "cluster").join(samples.select("cell_idx", "sample_id"), "cell_idx")
+    sizes = cells.groupBy(profile).agg(F.count(F.lit(1)).alias("n_cells"))
+    sums = (entries.select("cell_idx", "gene_idx", "value").join(cells, "cell_idx").groupBy(*profile, "gene_idx")
+            .agg(F.count(F.lit(1)).alias("n_expressing"), F.sum("value").cast("double").alias("total")))
+    # A profile has at most one row per gene here, so the window stays small.
+    whole = F.sum("total").over(Window.partitionBy(profile))
+    return (sums.withColumn("per_million", F.try_divide(F.col("total") * 1e6, whole))
+            .join(sizes, profile).join(genes.select("gene_idx", "gene_id"), "gene_idx")
+            .select(*profile, "gene_idx", "gene_id", "n_cells", "n_expressing", "total", "per_million"))

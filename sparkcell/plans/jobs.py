@@ -22,7 +22,7 @@ from sparkcell.operators.axes import axis_positions, cell_vectors, chosen_ids, f
 from sparkcell.operators.cell_lists import (cell_list_problems, kept_cells, read_cell_list,
                                             resolve_cell_list)
 from sparkcell.operators.clusters import (cluster_connectivity, cluster_graph, cluster_mean_scores,
-                                          partition_quality, sample_composition, voted_clusters)
+                                          partition_quality, pseudobulk, sample_composition, voted_clusters)
 from sparkcell.operators.connectivities import (connectivities_gauss, connectivities_umap,
                                                  neighbor_graph)
 from sparkcell.operators.embedding import (as_points, dense_points, embedding_entries,
@@ -557,6 +557,15 @@ def chain_cluster_markers(spark: SparkSession, base: str) -> DataFrame:
     return cluster_markers(values, res.clusters.select("cell_idx", "cluster"), t.gene_annotations)
 
 
+def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Raw counts of each chain cluster within each library, for comparing libraries population by population."""
+    t = _t(spark, base)
+    run_dir = scratch_path(spark, "chain")
+    res = run_chain(spark, t.umi_counts, t.cell_barcodes, t.gene_annotations, t.cell_lists, run_dir)
+    counts = spark.read.parquet(f"{run_dir}/normalize/kept_counts")
+    return pseudobulk(counts, res.clusters, t.cell_barcodes, t.gene_annotations)
+
+
 def assigned_new_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every cell outside the kept list with the cluster most common among its nearest kept cells.
 
