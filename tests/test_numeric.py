@@ -157,6 +157,26 @@ def test_approximate_knn_recall(spark, cloud):
     assert rec["recall"].mean() >= 0.9
 
 
+def test_approximate_knn_finds_neighbours_without_structure(spark):
+    """Few cells are all searched where needed, so nothing is missed; copies and ties included."""
+    arr = np.random.RandomState(4).normal(size=(1500, 24)) + 1e4
+    arr[700:760] = arr[3]
+    pts = _points(spark, arr)
+    approx = knn_approx(pts, 15, seed=0, chunk_rows=64).toPandas().sort_values(["src", "rank"], ignore_index=True)
+    want = _brute_knn(arr, 15)
+    assert approx["dst"].tolist() == [j for i in range(len(arr)) for _, j in want[i]]
+
+
+def test_exact_knn_across_blocks_of_default_size(spark):
+    arr = np.random.RandomState(5).normal(size=(20_000, 3))
+    got = knn_exact(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(arr)], "id long, vector array<double>"), 4)
+    some = got.filter("src % 1000 = 7").toPandas().sort_values(["src", "rank"])
+    for src, near in some.groupby("src"):
+        dist = np.sqrt(((arr - arr[src]) ** 2).sum(axis=1))
+        dist[src] = np.inf
+        assert near["dst"].tolist() == np.argsort(dist, kind="stable")[:3].tolist()
+
+
 def _umap_dense(knn: dict, n: int, k: int):
     target = math.log2(k)
     all_d = [d for i in range(n) for d, _ in knn[i]]
