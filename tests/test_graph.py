@@ -82,6 +82,18 @@ def test_clusters_do_not_depend_on_block_size(spark, monkeypatch):
     assert labels.to_dict() == {i: i // 5 * 5 for i in range(21)}
 
 
+def test_levels_that_fit_one_block_are_not_cut(spark, monkeypatch):
+    import sparkcell.operators.leiden as L
+    blocks, moved = [], L._moved
+    monkeypatch.setattr(L, "BLOCK_EDGES", 300)
+    monkeypatch.setattr(L, "_moved", lambda nodes, edges, step, n_blocks, *rest:
+                        blocks.append(n_blocks) or moved(nodes, edges, step, n_blocks, *rest))
+    nodes, edges = _planted(spark, n_groups=6, size=10)
+    labels = L.leiden(nodes, edges, "rb", 1.0, 0).toPandas().set_index("node")["label"]
+    assert labels.to_dict() == {i: i // 10 * 10 for i in range(61)}
+    assert blocks[0] == 2 and 1 in blocks
+
+
 def test_runs_over_one_graph_match_single_ones_and_leave_no_gain(spark):
     rng = np.random.default_rng(8)
     pairs = {(int(a), int(b)) for a, b in rng.integers(0, 120, (500, 2)) if a < b and (a % 4 == b % 4 or a % 7 == 0)}
