@@ -94,6 +94,20 @@ def test_levels_that_fit_one_block_are_not_cut(spark, monkeypatch):
     assert blocks[0] == 2 and 1 in blocks
 
 
+def test_large_graphs_move_once_a_level_and_keep_neighbours_together(spark, monkeypatch):
+    import sparkcell.operators.leiden as L
+    rows, kernel_rows = [], L._kernel_rows
+    monkeypatch.setattr(L, "BLOCK_NODES", 200)
+    monkeypatch.setattr(L, "_kernel_rows", lambda *parts: rows.append(kernel_rows(*parts)) or rows[-1])
+    n = 1000
+    pairs = [(i, (i + d) % n, 1.0) for i in range(n) for d in (-3, -2, -1, 1, 2, 3)]
+    edges = spark.createDataFrame(pairs, "src long, dst long, weight double")
+    labels = L.leiden(spark.range(n).toDF("node"), edges, "rb", 1.0, 0, n_iterations=1)
+    assert labels.select("label").distinct().count() < 40
+    assert "turn" in rows[0].columns and "place" not in rows[0].columns and "place" in rows[1].columns
+    assert rows[0].filter("kind = 1").count() > 0.6 * len(pairs)      # a fifth, if nodes were dealt at random
+
+
 def test_runs_over_one_graph_match_single_ones_and_leave_no_gain(spark):
     rng = np.random.default_rng(8)
     pairs = {(int(a), int(b)) for a, b in rng.integers(0, 120, (500, 2)) if a < b and (a % 4 == b % 4 or a % 7 == 0)}
