@@ -24,7 +24,7 @@ def utc_hour(time: str) -> Column:
 
 
 def stream_arrival_partials(spark: SparkSession, source_path: str, sink_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     stream = parquet_stream(spark, source_path, max_files_per_trigger)
     base = sink_dir.rstrip("/")
 

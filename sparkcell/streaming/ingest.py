@@ -26,7 +26,7 @@ def utc_day(time: str) -> Column:
 
 
 def stream_counts(spark: SparkSession, source_path: str, cells: DataFrame, genes: DataFrame, sink_dir: str,
-                  checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+                  checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Take in everything that is available, then stop; a restart goes on after the last whole batch."""
     base = sink_dir.rstrip("/")
 

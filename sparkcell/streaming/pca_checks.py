@@ -15,7 +15,7 @@ from sparkcell.streaming.source import parquet_stream
 
 def stream_pca_violations(spark: SparkSession, submissions_path: str, rows: DataFrame,
                           sink_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1) -> None:
+                          max_files_per_trigger: int | None = None) -> None:
     stream = parquet_stream(spark, submissions_path, max_files_per_trigger)
     base = sink_dir.rstrip("/")
 

@@ -71,7 +71,7 @@ def test_stream_over_many_deliveries_in_reverse_order_equals_merge(spark, odd, t
                        str(folder / f"delivery-{k:03d}.parquet"), coerce_timestamps="us")
     root = scratch_path(spark, "stream-many")
     stream_counts(spark, str(folder), t.cell_barcodes, t.gene_annotations,
-                         f"{root}/sink", f"{root}/ckpt")
+                         f"{root}/sink", f"{root}/ckpt", max_files_per_trigger=1)
     got = sorted(tuple(r) for r in current_counts(spark, f"{root}/sink").collect())
     want = sorted(tuple(r) for r in merge_counts(t.umi_counts, t.cell_barcodes,
                                                  t.gene_annotations).collect())
@@ -88,3 +88,16 @@ def test_stream_over_many_deliveries_in_reverse_order_equals_merge(spark, odd, t
     diff = (totals["total_counts"] - expect.loc[totals.index, "t"]).abs().max()
     assert diff < 1e-9
     assert (totals["n_genes"] == expect.loc[totals.index, "n"]).all()
+
+
+def test_small_deliveries_share_a_batch(spark, tmp_path):
+    from sparkcell.sources.fs import exists
+    counts = spark.range(60).selectExpr(
+        "id % 5 AS cell_idx", "id % 7 AS gene_idx", "CAST(id AS double) AS value", "'counts' AS layer", "'s1' AS sample_id",
+        "timestamp_seconds(0) AS sequenced_at", "timestamp_seconds(id * 3600) AS loaded_at")
+    counts.repartition(12).write.parquet(str(tmp_path / "counts"))
+    sink = str(tmp_path / "sink")
+    stream_counts(spark, str(tmp_path / "counts"), spark.range(5).toDF("cell_idx"), spark.range(7).toDF("gene_idx"),
+                  sink, str(tmp_path / "ckpt"))
+    assert exists(spark, f"{sink}/winners/batch=0") and not exists(spark, f"{sink}/winners/batch=1")
+    assert {r.value for r in current_counts(spark, sink).collect()} == set(range(25, 60))
