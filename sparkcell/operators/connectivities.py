@@ -8,49 +8,47 @@ unordered pair, so every step is an ordinary aggregation.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkcell.session import ensure_package
+
 SMOOTH_K_TOLERANCE = 1e-5
 MIN_K_DIST_SCALE = 1e-3
 BISECTION_STEPS = 64
 
 
-def _sigma_search(dists: F.Column, rho: F.Column, target: float) -> F.Column:
-    """Bisection for sigma with sum_j exp(-max(0, d_j - rho) / sigma) = target.
+def _sigmas(target: float) -> Callable:
+    """Bisection for sigma with sum_j exp(-max(0, d_j - rho) / sigma) = target, for many cells at once.
 
     Starts at 1, doubles while no upper bound is known, halves the bracket
     otherwise, and stops once within the tolerance (at most 64 steps).
     """
-    def psum(mid):
-        return F.aggregate(
-            dists, F.lit(0.0),
-            lambda acc, d: acc + F.when(d - rho > 0, F.exp(-(d - rho) / mid)).otherwise(F.lit(1.0)))
-
-    init = F.struct(F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"), F.lit(False).alias("bounded"),
-                    F.lit(1.0).alias("mid"), F.lit(False).alias("done"))
-
-    def step(state, _):
-        p = psum(state["mid"])
-        close = F.abs(p - F.lit(target)) < F.lit(SMOOTH_K_TOLERANCE)
-        above = p > F.lit(target)
-        new_lo = F.when(above, state["lo"]).otherwise(state["mid"])
-        new_hi = F.when(above, state["mid"]).otherwise(state["hi"])
-        new_bounded = state["bounded"] | above
-        new_mid = F.when(above, (state["lo"] + state["mid"]) / 2.0).otherwise(
-            F.when(state["bounded"], (state["mid"] + state["hi"]) / 2.0)
-            .otherwise(state["mid"] * 2.0))
-        frozen = state["done"] | close
-        return F.struct(
-            F.when(frozen, state["lo"]).otherwise(new_lo).alias("lo"),
-            F.when(frozen, state["hi"]).otherwise(new_hi).alias("hi"),
-            F.when(frozen, state["bounded"]).otherwise(new_bounded).alias("bounded"),
-            F.when(frozen, state["mid"]).otherwise(new_mid).alias("mid"),
-            frozen.alias("done"))
-
-    steps = F.sequence(F.lit(1), F.lit(BISECTION_STEPS))
-    return F.aggregate(steps, init, step)["mid"]
+    def search(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for dists, rho in batches:
+            sizes = dists.str.len().to_numpy(np.int64)
+            # One column per cell; what lies beyond a shorter list adds nothing to the sum.
+            beyond = np.full((sizes.max(initial=0), len(sizes)), np.inf)
+            cell = np.repeat(np.arange(len(sizes)), sizes)
+            nth = np.arange(len(cell)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            beyond[nth, cell] = np.maximum(np.concatenate([*dists, np.zeros(0)]) - rho.to_numpy()[cell], 0.0)
+            sigma, low, high = np.ones(len(sizes)), np.zeros(len(sizes)), np.full(len(sizes), np.inf)
+            left = np.arange(len(sizes))
+            for _ in range(BISECTION_STEPS):
+                total = np.exp(-beyond / sigma[left]).sum(axis=0)
+                off = np.abs(total - target) >= SMOOTH_K_TOLERANCE
+                left, beyond, above = left[off], beyond[:, off], total[off] > target
+                if not len(left):
+                    break
+                high[left[above]], low[left[~above]] = sigma[left[above]], sigma[left[~above]]
+                sigma[left] = np.where(np.isinf(high[left]), sigma[left] * 2.0, (low[left] + high[left]) / 2.0)
+            yield pd.Series(sigma)
+
+    return F.pandas_udf(search, "double")
 
 
 def umap_memberships(knn: DataFrame, k: int) -> DataFrame:
@@ -61,26 +59,23 @@ def umap_memberships(knn: DataFrame, k: int) -> DataFrame:
     distance of the cell (counting its self distance 0), or of all cells
     when rho is 0.
     """
+    ensure_package(knn.sparkSession)
+    positive = F.min(F.when(F.col("distance") > 0, F.col("distance")))
     per_src = (knn.groupBy("src")
-               .agg(F.collect_list("distance").alias("dists"),
-                    F.min(F.when(F.col("distance") > 0, F.col("distance"))).alias("rho"),
+               .agg(F.collect_list(F.struct("dst", "distance")).alias("near"),
+                    F.coalesce(positive, F.lit(0.0)).alias("rho"),
                     F.sum("distance").alias("dsum"),
                     F.count(F.lit(1)).alias("m")))
     global_row = per_src.agg(F.sum("dsum").alias("s"), F.sum(F.col("m") + 1).alias("c")).first()
     global_mean = float(global_row["s"] or 0.0) / float(global_row["c"] or 1)
-    target = math.log2(k)
-    rho = F.coalesce(F.col("rho"), F.lit(0.0))
-    sig = _sigma_search(F.col("dists"), rho, target)
     own_mean = F.col("dsum") / (F.col("m") + 1)
-    floor = F.when(rho > 0, F.lit(MIN_K_DIST_SCALE) * own_mean).otherwise(
+    floor = F.when(F.col("rho") > 0, F.lit(MIN_K_DIST_SCALE) * own_mean).otherwise(
         F.lit(MIN_K_DIST_SCALE * global_mean))
-    widths = per_src.select("src", rho.alias("rho"), sig.alias("_sig"), floor.alias("_floor"))
-    widths = widths.select("src", "rho",
-                           F.when(F.col("_sig") < F.col("_floor"), F.col("_floor"))
-                           .otherwise(F.col("_sig")).alias("sigma"))
+    edges = (per_src.withColumn("sigma", F.greatest(_sigmas(math.log2(k))("near.distance", "rho"), floor))
+             .select("src", "rho", "sigma", F.inline("near")))
     a = (F.when((F.col("distance") - F.col("rho") <= 0) | (F.col("sigma") == 0), F.lit(1.0))
          .otherwise(F.exp(-(F.col("distance") - F.col("rho")) / F.col("sigma"))))
-    return knn.join(widths, "src").select("src", "dst", a.alias("a"))
+    return edges.select("src", "dst", a.alias("a"))
 
 
 def _both_directions(edges: DataFrame, value: str) -> DataFrame:

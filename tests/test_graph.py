@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkcell.operators.clusters import cluster_connectivity, cluster_graph, cluster_labels, partition_quality
-from sparkcell.operators.connectivities import connectivities_umap
+from sparkcell.operators.connectivities import connectivities_umap, umap_memberships
 from sparkcell.operators.graph import connected_components
 from sparkcell.operators.graph_checks import check_graph
 from sparkcell.operators.leiden import leiden, leiden_runs
@@ -212,3 +212,13 @@ def test_gauss_graph_of_coincident_points_has_only_positive_weights(spark):
     assert ((graph.weight > 0) & (graph.weight <= 1)).all()
     everything = neighbor_graph(knn, weights, keep_all=True).toPandas()
     assert len(everything) > len(graph) and everything.weight.notna().all()
+
+
+def test_umap_memberships_need_one_shuffle_and_no_join(spark):
+    rows = [(0, 1, 1.0), (1, 0, 1.0), (1, 2, 1.5), (1, 3, 4.0), (2, 1, 0.0), (2, 0, 0.0)]
+    got = umap_memberships(spark.createDataFrame(rows, "src long, dst long, distance double"), 3)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    found = {(r.src, r.dst): r.a for r in got.collect()}
+    assert found[0, 1] == found[1, 0] == found[2, 1] == found[2, 0] == 1.0
+    assert abs(1.0 + found[1, 2] + found[1, 3] - np.log2(3)) < 1e-5
