@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkcell.functions.lineage import cut_lineage
 from sparkcell.functions.ranking import add_positions
 from sparkcell.session import ensure_package
 
@@ -121,7 +122,8 @@ def gene_dispersion_stats(entries: DataFrame, genes: DataFrame, n_cells: int,
     highly_variable), one row per gene.
     """
     _check_n_top(genes, n_top)
-    scored = binned_dispersion(gene_moments(entries, genes, n_cells))
+    # Bins, cutoff and flags each read the moments again; the entries are read once.
+    scored = binned_dispersion(cut_lineage(gene_moments(entries, genes, n_cells)))
     flagged = seurat_flags(scored, n_top)
     return (flagged.join(genes.select("gene_idx", "gene_id"), "gene_idx")
             .select("gene_idx", "gene_id", "mean", "var", "dispersion", "bin", "score",

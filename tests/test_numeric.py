@@ -298,3 +298,10 @@ def test_two_level_partial_sums_match(spark, sparse_matrix, monkeypatch):
     two = pca_exact(vec, genes, 3)
     np.testing.assert_allclose(two.variance, one.variance, rtol=1e-12)
     np.testing.assert_allclose(two.loadings, one.loadings, atol=1e-12)
+
+
+def test_gene_selection_reads_the_entries_once(spark):
+    x = np.log1p(np.random.RandomState(3).poisson(2.0, size=(30, 12)).astype(float))
+    genes = spark.createDataFrame([(g, f"g{g}") for g in range(12)], "gene_idx long, gene_id string")
+    found = feat.gene_dispersion_stats(_entries(spark, x), genes, 30, 4)
+    assert "expm1" not in found._jdf.queryExecution().analyzed().toString().lower()
